@@ -86,7 +86,32 @@ def variant_scalar(value: Column, path: str) -> Column:
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the text parses as a JSON object (a repeated key still parses)."""
-    probe = F.from_json(payload, T.MapType(T.StringType(), T.StringType()))
-    starts = F.ltrim(payload).startswith("{")
-    return F.coalesce(starts & probe.isNotNull(), F.lit(False))
+    """True when the text parses as a JSON object (a repeated key still parses).
+
+    ``json_object_keys`` streams over the outermost object only and is NULL for invalid
+    JSON, other JSON values and empty text.
+    """
+    return F.json_object_keys(payload).isNotNull()
+
+
+def drop_object_field(document: Column, parent: str, name: str) -> Column:
+    """A JSON document (variant) as text with key ``name`` removed from its ``parent`` object.
+
+    Every other field keeps its value. Documents without that key are returned as
+    they are, since rewriting re-orders keys and normalises numbers.
+    """
+    top = F.try_variant_get(document, "$", "map<string,variant>")
+    inner = F.try_variant_get(document, f"$.{parent}", "map<string,variant>")
+    has_field = F.coalesce(F.array_contains(F.map_keys(inner), F.lit(name)), F.lit(False))
+    rewritten = F.to_json(
+        F.to_variant_object(
+            F.map_concat(
+                F.map_filter(top, lambda k, v: k != F.lit(parent)),
+                F.create_map(
+                    F.lit(parent),
+                    F.to_variant_object(F.map_filter(inner, lambda k, v: k != F.lit(name))),
+                ),
+            )
+        )
+    )
+    return F.when(has_field, rewritten).otherwise(F.to_json(document))
