@@ -41,15 +41,33 @@ def parse_documents(
     return df.withColumn(DOC, F.from_json(F.col(payload), schema))
 
 
-def field_columns(fields: Iterable, payload: str = "payload") -> list[Column]:
-    """Typed columns of document-level fields, read from ``_doc``."""
+TEXT = "_text_"
+
+
+def text_columns(fields: Iterable, payload: str = "payload") -> list[Column]:
+    """The JSON text of each document-level field, read from ``_doc``, as ``_text_<column>``.
+
+    Texts are projected on their own before conversion: a conversion reads its text
+    several times, and a separate projection evaluates each text once per row.
+    """
     doc, raw = F.col(DOC), F.col(payload)
-    return [convert(scalar_text(doc, raw, f.path), f).alias(f.column) for f in fields]
+    return [scalar_text(doc, raw, f.path).alias(TEXT + f.column) for f in fields]
+
 
+def element_text_columns(element: Column, fields: Iterable) -> list[Column]:
+    """The JSON text of each field inside one array element (a variant)."""
+    return [variant_scalar(element, f.path).alias(TEXT + f.column) for f in fields]
 
-def element_columns(element: Column, fields: Iterable) -> list[Column]:
-    """Typed columns of fields inside one array element (a variant)."""
-    return [convert(variant_scalar(element, f.path), f).alias(f.column) for f in fields]
+
+def typed_columns(fields: Iterable) -> list[Column]:
+    """Each field converted from its ``_text_<column>`` column."""
+    return [convert(F.col(TEXT + f.column), f).alias(f.column) for f in fields]
+
+
+def field_columns(fields: Iterable, payload: str = "payload") -> list[Column]:
+    """Typed columns of document-level fields in one projection (for few, cheap fields)."""
+    doc, raw = F.col(DOC), F.col(payload)
+    return [convert(scalar_text(doc, raw, f.path), f).alias(f.column) for f in fields]
 
 
 def flatten_json(
@@ -57,10 +75,14 @@ def flatten_json(
     fields: Sequence,
     keep: Sequence[str] = ("ingested_at",),
     payload: str = "payload",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Project each document to the fields' typed columns, plus the ``keep`` columns."""
+    """Project each document to the fields' typed columns, plus ``keep`` and ``extra``
+    columns (the latter computed from ``_doc``)."""
     parsed = parse_documents(df, fields, payload=payload)
-    return parsed.select(*field_columns(fields, payload), *keep)
+    texts = parsed.select(*text_columns(fields, payload), *extra, *keep)
+    extra_names = [texts.columns[len(fields) + i] for i in range(len(extra))]
+    return texts.select(*typed_columns(fields), *extra_names, *keep)
 
 
 def explode_json_array(

@@ -64,6 +64,8 @@ def read_model(spark: SparkSession, root: str, name: str, columns=None) -> DataF
 
 def full_staging(raws: dict) -> dict:
     """The four staged tables built from all history."""
+    from sluice.plans.staging import stage_boxes, stage_partners, stage_transactions, stage_users
+
     return {
         "stage_transactions": stage_transactions(raws["transactions"]),
         "stage_users": stage_users(raws["transactions"]),
@@ -81,32 +83,41 @@ def as_of_minus(as_of, hours: float):
     return as_utc(as_of) - timedelta(hours=hours)
 
 
-def incremental_staging(raws: dict, prior: dict, as_of) -> dict:
-    """Next states of the staged tables: lookback deltas merged into the prior state.
+def incremental_model(name: str, raws: dict, prior: DataFrame, as_of) -> DataFrame:
+    """Next state of one staged table: its lookback delta merged into the prior state.
 
     Transactions and users merge only into rows updated within the bound (a key stored
     outside it is inserted again); boxes and partners upsert without a bound.
     """
-    return {
-        "stage_transactions": bounded_upsert(
-            prior["stage_transactions"],
-            stage_transactions(raws["transactions"], as_of),
-            "ta_id",
-            staging_bound(as_of),
-            fail_on_ambiguous=False,
-        ),
-        "stage_users": bounded_upsert(
-            prior["stage_users"],
-            stage_users(raws["transactions"], as_of),
-            "ta_id",
-            staging_bound(as_of),
-            fail_on_ambiguous=False,
-        ),
-        "stage_boxes": upsert(prior["stage_boxes"], stage_boxes(raws["boxes"], as_of), "box_id"),
-        "stage_partners": upsert(
-            prior["stage_partners"], stage_partners(raws["partners"], as_of), "_id"
-        ),
-    }
+    if name == "stage_transactions":
+        delta = stage_transactions(raws["transactions"], as_of)
+        return bounded_upsert(prior, delta, "ta_id", staging_bound(as_of), fail_on_ambiguous=False)
+    if name == "stage_users":
+        delta = stage_users(raws["transactions"], as_of)
+        return bounded_upsert(prior, delta, "ta_id", staging_bound(as_of), fail_on_ambiguous=False)
+    if name == "stage_boxes":
+        return upsert(prior, stage_boxes(raws["boxes"], as_of), "box_id")
+    if name == "stage_partners":
+        return upsert(prior, stage_partners(raws["partners"], as_of), "_id")
+    raise ValueError(f"unknown staged table {name!r}")
+
+
+def incremental_staging(raws: dict, prior: dict, as_of) -> dict:
+    """Next states of the four staged tables."""
+    return {name: incremental_model(name, raws, prior[name], as_of) for name in STAGING_TABLES}
+
+
+FULL_BUILDERS = {
+    "stage_transactions": ("transactions", stage_transactions),
+    "stage_users": ("transactions", stage_users),
+    "stage_boxes": ("boxes", stage_boxes),
+    "stage_partners": ("partners", stage_partners),
+}
+
+
+def full_model(name: str, raws: dict) -> DataFrame:
+    feed, builder = FULL_BUILDERS[name]
+    return builder(raws[feed])
 
 
 def reporting_bound(as_of) -> Column:
@@ -169,3 +180,13 @@ def build_incremental(spark: SparkSession, raws: dict, prior_root: str, root: st
     write_model(incremental_reporting(prior_gold, staged, as_of), root, REPORTING_TABLE)
     staged[REPORTING_TABLE] = read_model(spark, root, REPORTING_TABLE)
     return staged
+
+
+def build_model(spark: SparkSession, name: str, raws: dict, root: str, prior_root: str | None = None, as_of=None) -> DataFrame:
+    """Write one staged table, in full or (with ``prior_root`` and ``as_of``) incrementally."""
+    if prior_root is None:
+        df = full_model(name, raws)
+    else:
+        df = incremental_model(name, raws, read_model(spark, prior_root, name), as_of)
+    write_model(df, root, name)
+    return read_model(spark, root, name)

@@ -483,3 +483,27 @@ def extract_cursor(parsed: DataFrame, as_of, overlap_minutes: int, default_start
         ).alias("start_date"),
         format_api_time(instant(as_of)).alias("end_date"),
     )
+
+
+def duplicate_transaction_keys(t: DataFrame) -> DataFrame:
+    """Transaction keys held by more than one staged row, with their update span."""
+    return (
+        t.where(F.col("ta_id").isNotNull())
+        .groupBy("ta_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("updated_at").alias("oldest_updated_at"),
+            F.max("updated_at").alias("newest_updated_at"),
+        )
+        .where(F.col("rows") > 1)
+    )
+
+
+def transaction_key_checks(transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """The uniqueness and not-null checks on ``ta_id`` of both transaction staging tables,
+    reported as warnings (they never stop other jobs)."""
+    from sluice.operators.checks import key_checks, quality_report
+
+    return quality_report(
+        key_checks(transactions, "transactions", "ta_id"), key_checks(users, "users", "ta_id")
+    )

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from sluice.operators.dedup import latest_by, newest_first
 from sluice.operators.filters import ingest_lookback, recency_filter, require_key
 from sluice.operators.flatten import (
-    element_columns,
+    element_text_columns,
     explode_json_array,
-    field_columns,
+    flatten_json,
     join_array_field,
     parse_documents,
+    text_columns,
+    typed_columns,
 )
 from sluice.plans import specs
 
@@ -27,8 +29,7 @@ TRANSACTION_COLUMNS = [f.column for f in specs.TRANSACTION_FIELDS] + ["ingested_
 
 def parse_transactions(raw: DataFrame) -> DataFrame:
     """Every raw transaction row converted to typed columns (no filtering or choice)."""
-    parsed = parse_documents(raw, specs.TRANSACTION_FIELDS)
-    return parsed.select(*field_columns(specs.TRANSACTION_FIELDS), "ingested_at")
+    return flatten_json(raw, specs.TRANSACTION_FIELDS)
 
 
 def stage_transactions(raw: DataFrame, as_of=None) -> DataFrame:
@@ -46,18 +47,16 @@ def parse_users(raw: DataFrame) -> DataFrame:
     """One row per element of each document's ``user`` array, with its array position."""
     parsed = parse_documents(raw, specs.USER_DOCUMENT_FIELDS, arrays=[specs.USER_ARRAY_PATH])
     exploded = explode_json_array(parsed, specs.USER_ARRAY_PATH, "user_pos", "user_elem")
-    doc_cols = field_columns(specs.USER_DOCUMENT_FIELDS)
-    named = dict(zip([f.column for f in specs.USER_DOCUMENT_FIELDS], doc_cols))
-    elem_cols = element_columns(F.col("user_elem"), specs.USER_ELEMENT_FIELDS)
-    return exploded.select(
-        named["_id"],
-        named["ta_id"],
-        *elem_cols,
-        named["created_at"],
-        named["updated_at"],
+    texts = exploded.select(
+        *text_columns(specs.USER_DOCUMENT_FIELDS),
+        *element_text_columns(F.col("user_elem"), specs.USER_ELEMENT_FIELDS),
         "ingested_at",
         "user_pos",
     )
+    typed = texts.select(
+        *typed_columns(specs.USER_DOCUMENT_FIELDS + specs.USER_ELEMENT_FIELDS), "ingested_at", "user_pos"
+    )
+    return typed.select(*specs.USER_COLUMNS, "user_pos")
 
 
 def stage_users(raw: DataFrame, as_of=None) -> DataFrame:
@@ -80,8 +79,8 @@ def stage_users(raw: DataFrame, as_of=None) -> DataFrame:
 def parse_boxes(raw: DataFrame) -> DataFrame:
     """Every box poll converted to typed columns, with its error codes and messages joined."""
     parsed = parse_documents(raw, specs.BOX_FIELDS, arrays=[specs.BOX_ERROR_ARRAY_PATH])
-    return parsed.select(
-        *field_columns(specs.BOX_FIELDS),
+    texts = parsed.select(
+        *text_columns(specs.BOX_FIELDS),
         join_array_field(specs.BOX_ERROR_ARRAY_PATH, "message", specs.BOX_ERROR_SEPARATOR).alias(
             "box_error_messages"
         ),
@@ -90,6 +89,7 @@ def parse_boxes(raw: DataFrame) -> DataFrame:
         ),
         "ingested_at",
     )
+    return texts.select(*typed_columns(specs.BOX_FIELDS), "box_error_messages", "box_error_code", "ingested_at")
 
 
 def stage_boxes(raw: DataFrame, as_of=None) -> DataFrame:
@@ -103,8 +103,7 @@ def stage_boxes(raw: DataFrame, as_of=None) -> DataFrame:
 
 def parse_partners(raw: DataFrame) -> DataFrame:
     """Every partner profile converted strictly: a value that does not convert fails the job."""
-    parsed = parse_documents(raw, specs.PARTNER_FIELDS)
-    return parsed.select(*field_columns(specs.PARTNER_FIELDS), "ingested_at")
+    return flatten_json(raw, specs.PARTNER_FIELDS)
 
 
 def stage_partners(raw: DataFrame, as_of=None) -> DataFrame:
