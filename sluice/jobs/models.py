@@ -42,3 +42,20 @@ def enriched_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame
     prepare(spark)
     root = fresh_root(spark, "enriched_transactions")
     return build_full(spark, raw_feeds(spark, tables_dir), root)["enriched_transactions"]
+
+
+def refresh_cycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One batch cycle from saved responses: land, stage, check, report, record history.
+
+    Returns the reporting table; the other outputs are written beside it.
+    """
+    from sluice.jobs.common import run_time
+    from sluice.plans.cycle import run_cycle
+    from sluice.sources.tables import read_table
+
+    prepare(spark)
+    root = fresh_root(spark, "refresh_cycle")
+    tables = run_cycle(
+        spark, raw_feeds(spark, tables_dir), read_table(spark, tables_dir, "api_pages"), root, run_time(spark, tables_dir)
+    )
+    return tables["enriched_transactions"]

@@ -214,3 +214,14 @@ def extract_cursor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_of = run_time(spark, tables_dir)
     parsed = parse_transactions(read_raw(spark, tables_dir, "transactions"))
     return reports.extract_cursor(parsed, as_of, specs.CURSOR_OVERLAP_MINUTES, specs.DEFAULT_CURSOR_START)
+
+
+def user_identity_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Depositing users grouped into identity clusters by shared phone or e-mail."""
+    from sluice.plans.identity import identity_clusters
+    from sluice.session import checkpoint_root
+
+    prepare(spark)
+    checkpoint_root(spark)
+    raw = read_raw(spark, tables_dir, "transactions")
+    return identity_clusters(stage_transactions(raw), stage_users(raw))
