@@ -279,3 +279,26 @@ def enriched(t_rows, u_rows, b_rows, p_rows):
                         "referral_code_user": "no referral code" if u_.get("referral_code") is None else u_.get("referral_code"),
                     })
     return out
+
+
+def deposits(t_rows, u_rows, b_rows, p_rows):
+    """The reporting rows reduced to one per transaction; vp_status 'Yes' if any says so."""
+    out = {}
+    for r in enriched(t_rows, u_rows, b_rows, p_rows):
+        k = r["ta_id"]
+        if k not in out:
+            out[k] = dict(r)
+        elif r["vp_status"] == "Yes":
+            out[k]["vp_status"] = "Yes"
+    return list(out.values())
+
+
+def total(values):
+    vals = [v for v in values if v is not None]
+    return sum(vals) if vals else None
+
+
+def median(values):
+    s = sorted(values)
+    n = len(s)
+    return (s[n // 2] if n % 2 else (s[n // 2 - 1] + s[n // 2]) / 2) if n else None

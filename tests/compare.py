@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 def norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else round(v, 6)
     if isinstance(v, datetime):
         return v.astimezone(timezone.utc).replace(tzinfo=None) if v.tzinfo else v
     return v
