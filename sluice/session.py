@@ -25,12 +25,25 @@ SCALE_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs depend on to an existing session."""
+    """Apply the settings the jobs depend on to an existing session, and ship the package's
+    Python code (pandas UDFs, the API data source) to Python workers by value, so they
+    run where the package is not installed."""
     for key, value in {**SCALE_CONF, **REQUIRED_CONF}.items():
         spark.conf.set(key, value)
+    ship_by_value()
     return spark
 
 
+def ship_by_value() -> None:
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    if package.__name__ not in cloudpickle.cloudpickle._PICKLE_BY_VALUE_MODULES:
+        cloudpickle.register_pickle_by_value(package)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
