@@ -225,3 +225,33 @@ def user_identity_clusters_job(spark: SparkSession, tables_dir: str) -> DataFram
     checkpoint_root(spark)
     raw = read_raw(spark, tables_dir, "transactions")
     return identity_clusters(stage_transactions(raw), stage_users(raw))
+
+
+def density_anomaly_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deposits whose density deviates from their box's normal range."""
+    from sluice.plans.forecasts import density_anomaly_scores
+
+    return density_anomaly_scores(_t(spark, tables_dir))
+
+
+def deposit_volume_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each box's collected volume forecast for the next seven local days."""
+    from sluice.plans.forecasts import deposit_volume_forecast
+
+    return deposit_volume_forecast(_e(spark, tables_dir))
+
+
+def box_fill_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each box will reach its fill limit."""
+    from sluice.plans.forecasts import box_fill_forecast
+
+    prepare(spark)
+    polls = parse_boxes(read_raw(spark, tables_dir, "boxes"))
+    return box_fill_forecast(polls, _t(spark, tables_dir), run_time(spark, tables_dir))
+
+
+def approval_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that undecided deposits will be approved, learnt from decided ones."""
+    from sluice.plans.forecasts import approval_prediction
+
+    return approval_prediction(_t(spark, tables_dir))
