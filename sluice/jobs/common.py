@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,10 @@ def raw_feeds(spark: SparkSession, tables_dir: str) -> dict:
 
 def run_time(spark: SparkSession, tables_dir: str):
     """The run time of a job: the start of the last scheduled refresh run."""
-    row = read_table(spark, tables_dir, "refresh_runs").agg(F.max("started_at").alias("t")).first()
+    row = read_table(spark, tables_dir, "refresh_runs").agg(F.max(F.unix_micros("started_at")).alias("t")).first()
     if row is None or row["t"] is None:
         raise ValueError("no scheduled refresh run to take the run time from")
-    value = row["t"]
-    return value
+    return datetime.fromtimestamp(row["t"] / 1_000_000, tz=timezone.utc)
 
 
 def fresh_root(spark: SparkSession, name: str) -> str:

@@ -70,6 +70,18 @@ def field_columns(fields: Iterable, payload: str = "payload") -> list[Column]:
     return [convert(scalar_text(doc, raw, f.path), f).alias(f.column) for f in fields]
 
 
+def materialize(texts: DataFrame, columns: Sequence[Column], keep: Sequence[str]) -> DataFrame:
+    """Evaluate ``columns`` once per row behind a projection barrier.
+
+    The columns are emitted through ``inline(array(struct(...)))``. Catalyst would
+    otherwise push a later filter on a derived column (a key, an update time) below the
+    JSON parse by copying its whole expression, parsing every document twice; filters
+    on generated columns stay above the generator. ``keep`` columns pass through beside
+    it, so filters on them (arrival time, landing day) still reach the scan.
+    """
+    return texts.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def flatten_json(
     df: DataFrame,
     fields: Sequence,
@@ -82,7 +94,8 @@ def flatten_json(
     parsed = parse_documents(df, fields, payload=payload)
     texts = parsed.select(*text_columns(fields, payload), *extra, *keep)
     extra_names = [texts.columns[len(fields) + i] for i in range(len(extra))]
-    return texts.select(*typed_columns(fields), *extra_names, *keep)
+    typed = materialize(texts, [*typed_columns(fields), *[F.col(n) for n in extra_names]], keep)
+    return typed.select(*[f.column for f in fields], *extra_names, *keep)
 
 
 def explode_json_array(

@@ -83,6 +83,13 @@ def as_of_minus(as_of, hours: float):
     return as_utc(as_of) - timedelta(hours=hours)
 
 
+def merge_model(name: str, prior: DataFrame, delta: DataFrame, as_of) -> DataFrame:
+    """Merge a staged table's delta into its prior state with the table's merge rule."""
+    if name in ("stage_transactions", "stage_users"):
+        return bounded_upsert(prior, delta, "ta_id", staging_bound(as_of), fail_on_ambiguous=False)
+    return upsert(prior, delta, "box_id" if name == "stage_boxes" else "_id")
+
+
 def incremental_model(name: str, raws: dict, prior: DataFrame, as_of) -> DataFrame:
     """Next state of one staged table: its lookback delta merged into the prior state.
 
@@ -182,9 +189,18 @@ def build_incremental(spark: SparkSession, raws: dict, prior_root: str, root: st
     return staged
 
 
-def build_model(spark: SparkSession, name: str, raws: dict, root: str, prior_root: str | None = None, as_of=None) -> DataFrame:
-    """Write one staged table, in full or (with ``prior_root`` and ``as_of``) incrementally."""
-    if prior_root is None:
+def build_model(
+    spark: SparkSession,
+    name: str,
+    raws: dict,
+    root: str,
+    prior_root: str | None = None,
+    as_of=None,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Write one staged table: in full when there is no prior state or on ``full_refresh``
+    (lookbacks off, all history), otherwise as the prior state merged with the delta."""
+    if prior_root is None or full_refresh:
         df = full_model(name, raws)
     else:
         df = incremental_model(name, raws, read_model(spark, prior_root, name), as_of)

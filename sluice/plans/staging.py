@@ -18,6 +18,7 @@ from sluice.operators.flatten import (
     explode_json_array,
     flatten_json,
     join_array_field,
+    materialize,
     parse_documents,
     text_columns,
     typed_columns,
@@ -36,8 +37,13 @@ def stage_transactions(raw: DataFrame, as_of=None) -> DataFrame:
     """Latest version per ``ta_id``: greatest ``updated_at`` (NULL last), then latest arrival."""
     if as_of is not None:
         raw = ingest_lookback(raw, as_of, specs.TRANSACTION_ARRIVAL_LOOKBACK_HOURS)
-    rows = parse_transactions(raw)
+    return choose_transactions(parse_transactions(raw), as_of)
+
+
+def choose_transactions(rows: DataFrame, as_of=None) -> DataFrame:
+    """Staged transactions from already parsed rows (lookbacks applied when ``as_of`` is given)."""
     if as_of is not None:
+        rows = ingest_lookback(rows, as_of, specs.TRANSACTION_ARRIVAL_LOOKBACK_HOURS)
         rows = recency_filter(rows, as_of, specs.UPDATE_LOOKBACK_HOURS)
     rows = require_key(rows, "ta_id")
     return latest_by(rows, "ta_id", newest_first("updated_at", "ingested_at"))
@@ -53,8 +59,8 @@ def parse_users(raw: DataFrame) -> DataFrame:
         "ingested_at",
         "user_pos",
     )
-    typed = texts.select(
-        *typed_columns(specs.USER_DOCUMENT_FIELDS + specs.USER_ELEMENT_FIELDS), "ingested_at", "user_pos"
+    typed = materialize(
+        texts, typed_columns(specs.USER_DOCUMENT_FIELDS + specs.USER_ELEMENT_FIELDS), ["ingested_at", "user_pos"]
     )
     return typed.select(*specs.USER_COLUMNS, "user_pos")
 
@@ -68,8 +74,13 @@ def stage_users(raw: DataFrame, as_of=None) -> DataFrame:
     """
     if as_of is not None:
         raw = ingest_lookback(raw, as_of, specs.TRANSACTION_ARRIVAL_LOOKBACK_HOURS)
-    rows = parse_users(raw)
+    return choose_users(parse_users(raw), as_of)
+
+
+def choose_users(rows: DataFrame, as_of=None) -> DataFrame:
+    """Staged users from already unnested and parsed rows."""
     if as_of is not None:
+        rows = ingest_lookback(rows, as_of, specs.TRANSACTION_ARRIVAL_LOOKBACK_HOURS)
         rows = recency_filter(rows, as_of, specs.UPDATE_LOOKBACK_HOURS)
     rows = require_key(rows, "ta_id")
     order = newest_first("updated_at", "ingested_at") + [F.col("user_pos").asc()]
@@ -89,7 +100,10 @@ def parse_boxes(raw: DataFrame) -> DataFrame:
         ),
         "ingested_at",
     )
-    return texts.select(*typed_columns(specs.BOX_FIELDS), "box_error_messages", "box_error_code", "ingested_at")
+    typed = materialize(
+        texts, [*typed_columns(specs.BOX_FIELDS), F.col("box_error_messages"), F.col("box_error_code")], ["ingested_at"]
+    )
+    return typed.select(*specs.BOX_COLUMNS, "ingested_at")
 
 
 def stage_boxes(raw: DataFrame, as_of=None) -> DataFrame:
@@ -97,7 +111,13 @@ def stage_boxes(raw: DataFrame, as_of=None) -> DataFrame:
     last, then latest arrival."""
     if as_of is not None:
         raw = ingest_lookback(raw, as_of, specs.BOX_ARRIVAL_LOOKBACK_HOURS)
-    rows = parse_boxes(raw)
+    return choose_boxes(parse_boxes(raw), as_of)
+
+
+def choose_boxes(rows: DataFrame, as_of=None) -> DataFrame:
+    """Staged boxes from already parsed polls."""
+    if as_of is not None:
+        rows = ingest_lookback(rows, as_of, specs.BOX_ARRIVAL_LOOKBACK_HOURS)
     return latest_by(rows, "box_id", newest_first("updatedat", "ingested_at")).drop("ingested_at")
 
 
@@ -111,5 +131,20 @@ def stage_partners(raw: DataFrame, as_of=None) -> DataFrame:
     then latest arrival."""
     if as_of is not None:
         raw = ingest_lookback(raw, as_of, specs.PARTNER_ARRIVAL_LOOKBACK_HOURS)
-    rows = parse_partners(raw)
+    return choose_partners(parse_partners(raw), as_of)
+
+
+def choose_partners(rows: DataFrame, as_of=None) -> DataFrame:
+    """Staged partners from already parsed (strictly converted) profiles."""
+    if as_of is not None:
+        rows = ingest_lookback(rows, as_of, specs.PARTNER_ARRIVAL_LOOKBACK_HOURS)
     return latest_by(rows, "_id", newest_first("updatedat", "ingested_at")).drop("ingested_at")
+
+
+# Parsed inputs of each staged table: which feed, how its rows are parsed, how chosen.
+PARSERS = {
+    "stage_transactions": ("transactions", parse_transactions, choose_transactions),
+    "stage_users": ("transactions", parse_users, choose_users),
+    "stage_boxes": ("boxes", parse_boxes, choose_boxes),
+    "stage_partners": ("partners", parse_partners, choose_partners),
+}

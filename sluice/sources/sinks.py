@@ -46,14 +46,15 @@ def partitioned_sink(
 ) -> None:
     """Write ``df`` partitioned by a day column derived from ``day_of``, clustered inside.
 
-    Rows are range-partitioned on (day, cluster columns) so a busy day is spread over
-    several tasks and files instead of one, then sorted within each task so Parquet
-    statistics of the cluster columns let readers skip row groups.
+    Rows are rebalanced on the day: one shuffle in which adaptive execution splits a busy
+    day over several tasks and merges small days, so each task writes few, well-sized
+    files and no task receives a whole hot day. Rows are then sorted within each task by
+    the cluster columns, so Parquet statistics let readers skip row groups.
     """
     order = [F.col(partition_column)] + [F.col(c) for c in cluster_by]
     (
         df.withColumn(partition_column, day_of)
-        .repartitionByRange(*order)
+        .hint("rebalance", partition_column)
         .sortWithinPartitions(*order)
         .write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)

@@ -32,6 +32,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def raw_columns(df: DataFrame) -> DataFrame:
+    """Envelope columns, keeping the landing partition column when the table has one so
+    arrival lookbacks can prune landing days."""
+    keep = ["payload", "ingested_at"] + (["ingest_date"] if "ingest_date" in df.columns else [])
+    return df.select(*keep)
+
+
 def read_raw(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    """A feed's raw envelopes, ``payload`` and ``ingested_at`` only (landing partitions pruned)."""
-    return spread(read_table(spark, tables_dir, FEED_TABLES[feed]).select("payload", "ingested_at"))
+    """A feed's raw envelopes (``payload``, ``ingested_at`` and, for landed tables, ``ingest_date``)."""
+    return spread(raw_columns(read_table(spark, tables_dir, FEED_TABLES[feed])))
