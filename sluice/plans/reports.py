@@ -130,14 +130,20 @@ def box_group_summary(b: DataFrame) -> DataFrame:
 def box_poll_gaps(polls: DataFrame, hours: float = 13.0) -> DataFrame:
     """Stretches longer than ``hours`` between consecutive distinct poll times of a box.
 
-    Poll times are de-duplicated per box first; a box's ordered poll times are bounded
-    by the poll schedule (twice a day), not by the data volume.
+    Skew-safe: poll times are first reduced to the first and last poll of each (box,
+    hour) with a partially aggregated group-by. Two polls inside one hour are less than
+    an hour apart, so every longer gap runs from one non-empty hour's last poll to the
+    next non-empty hour's first poll, and only a box's non-empty hours (bounded by the
+    time span, not by its number of polls) are ordered per box.
     """
-    times = polls.where(F.col("box_id").isNotNull()).select("box_id", "ingested_at").distinct()
-    w = Window.partitionBy("box_id").orderBy("ingested_at")
+    per_hour = (
+        polls.where(F.col("box_id").isNotNull())
+        .groupBy("box_id", F.date_trunc("hour", "ingested_at").alias("_hour"))
+        .agg(F.min("ingested_at").alias("_first"), F.max("ingested_at").alias("_last"))
+    )
+    w = Window.partitionBy("box_id").orderBy("_hour")
     return (
-        times.withColumn("gap_start", F.lag("ingested_at").over(w))
-        .select("box_id", "gap_start", F.col("ingested_at").alias("gap_end"))
+        per_hour.select("box_id", F.lag("_last").over(w).alias("gap_start"), F.col("_first").alias("gap_end"))
         .withColumn("gap_hours", _hours_between(F.col("gap_end"), F.col("gap_start")))
         .where(F.col("gap_hours") > hours)
     )
@@ -348,15 +354,34 @@ def referral_code_summary(e: DataFrame) -> DataFrame:
     )
 
 
+def consecutive_gaps(times: DataFrame, key: str, ts: str) -> DataFrame:
+    """Differences in hours between consecutive ``ts`` values of each ``key`` (equal times
+    give 0), without ordering all of a key's rows in one window partition.
+
+    Rows are ordered within (key, hour) buckets; each bucket's first row takes its
+    predecessor from the last time of the key's previous non-empty hour, found by
+    ordering per-hour bounds (bounded by the hours spanned, not by rows).
+    """
+    day = F.date_trunc("hour", F.col(ts))
+    rows = times.select(key, ts, day.alias("_day"))
+    in_day = Window.partitionBy(key, "_day").orderBy(ts)
+    ranked = rows.select("*", F.lag(ts).over(in_day).alias("_prev"))
+    bounds = rows.groupBy(key, "_day").agg(F.max(ts).alias("_day_last"))
+    by_day = Window.partitionBy(key).orderBy("_day")
+    carried = bounds.select(key, "_day", F.lag("_day_last").over(by_day).alias("_before"))
+    joined = ranked.join(carried, [key, "_day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_before"))
+    return joined.where(prev.isNotNull()).select(key, _hours_between(F.col(ts), prev).alias("_gap"))
+
+
 def repeat_deposit_intervals(t: DataFrame) -> DataFrame:
     """Count and median (mean of the middle two when even) of the hours between a user's
-    consecutive deposit starts."""
-    w = Window.partitionBy("user_id").orderBy("ta_start_time")
-    gaps = (
-        t.where(F.col("user_id").isNotNull() & F.col("ta_start_time").isNotNull())
-        .select("user_id", "ta_start_time")
-        .withColumn("_gap", _hours_between(F.col("ta_start_time"), F.lag("ta_start_time").over(w)))
-        .where(F.col("_gap").isNotNull())
+    consecutive deposit starts. Consecutive pairs are found per (user, hour) bucket, so a
+    very active user is spread over many window partitions."""
+    gaps = consecutive_gaps(
+        t.where(F.col("user_id").isNotNull() & F.col("ta_start_time").isNotNull()).select("user_id", "ta_start_time"),
+        "user_id",
+        "ta_start_time",
     )
     return gaps.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("intervals"), F.percentile("_gap", F.lit(0.5)).alias("median_hours")
