@@ -61,3 +61,71 @@ def run_cycle(
     tables["box_status_history"] = spark.read.parquet(f"{root}/box_status_history")
     tables["landed"] = counts
     return tables
+
+
+def next_window(spark: SparkSession, staged_transactions: DataFrame | None, as_of) -> tuple[str, str]:
+    """The transaction API window of a run: the newest staged update minus the overlap (the
+    default start when nothing is staged) up to ``as_of``. One row reaches the driver."""
+    from pyspark.sql import functions as F
+
+    from sluice.functions.time import as_utc, format_api_time
+    from sluice.plans import specs
+
+    end = as_utc(as_of).strftime("%Y-%m-%dT%H:%M:%S")
+    if staged_transactions is None:
+        return specs.DEFAULT_CURSOR_START, end
+    row = staged_transactions.agg(
+        format_api_time(F.max("updated_at") - F.expr(f"INTERVAL {specs.CURSOR_OVERLAP_MINUTES} MINUTES")).alias("s")
+    ).first()
+    return (row["s"] or specs.DEFAULT_CURSOR_START), end
+
+
+def run_live_cycle(
+    spark: SparkSession,
+    raw_paths: dict,
+    api_options: dict,
+    root: str,
+    as_of,
+    prior_root: str | None = None,
+    slices: int = 8,
+) -> dict:
+    """One cycle against the live API: fetch the transaction window after the staged
+    cursor (split into ``slices`` overlapping parallel requests) and whole box and partner
+    snapshots, append them to the raw tables at ``raw_paths`` (feed -> folder), then build
+    as ``run_cycle`` does. ``api_options`` maps each feed to its source options (url,
+    token, ...)."""
+    from datetime import datetime, timedelta
+
+    from sluice.functions.time import as_utc
+    from sluice.plans import specs
+    from sluice.plans.refresh import build_full, build_incremental, read_model
+    from sluice.sources.api import API_TIME, overlapping_windows
+    from sluice.sources.ingest import ingest
+    from sluice.sources.tables import raw_columns
+
+    staged = read_model(spark, prior_root, "stage_transactions") if prior_root else None
+    start, end = next_window(spark, staged, as_of)
+    windows = overlapping_windows(
+        datetime.strptime(start, API_TIME), datetime.strptime(end, API_TIME), slices,
+        timedelta(minutes=specs.CURSOR_OVERLAP_MINUTES),
+    )
+    landed = {
+        "transactions": ingest(spark, "transactions", {**api_options["transactions"], "windows": windows}, raw_paths["transactions"]),
+        "boxes": ingest(spark, "boxes", api_options["boxes"], raw_paths["boxes"]),
+        "partners": ingest(spark, "partners", api_options["partners"], raw_paths["partners"]),
+    }
+    raws = {feed: raw_columns(spark.read.parquet(path)) for feed, path in raw_paths.items()}
+    if prior_root is None:
+        tables = build_full(spark, raws, root)
+        prior_history = None
+    else:
+        tables = build_incremental(spark, raws, prior_root, root, as_utc(as_of))
+        prior_history = spark.read.parquet(f"{prior_root}/box_status_history")
+    checks = transaction_key_checks(tables["stage_transactions"], tables["stage_users"])
+    checks.write.mode("overwrite").parquet(f"{root}/quality_report")
+    history = box_status_history(tables["stage_boxes"], as_of, prior_history)
+    history.write.mode("overwrite").parquet(f"{root}/box_status_history")
+    tables["checks"] = spark.read.parquet(f"{root}/quality_report")
+    tables["box_status_history"] = spark.read.parquet(f"{root}/box_status_history")
+    tables["landed"] = landed
+    return tables
