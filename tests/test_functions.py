@@ -86,3 +86,15 @@ def test_api_time_format(spark):
     configure(spark)
     got = one_col(spark, ["2026-03-01T00:05:30.9Z"], lambda c: format_api_time(safe_cast(c, "timestamp")))
     assert got == ["2026-03-01T00:05:30"]
+
+
+def test_box_error_arrays_join_scalars_in_order(spark):
+    from sluice.plans.staging import parse_boxes
+
+    configure(spark)
+    docs = ['{"id":"a","box_error_message":{"code":"E1","message":"m"}}', '{"id":"b","box_error_message":"E1"}',
+            '{"id":"c","box_error_message":[{"code":"E1"},"bare",{"code":null,"message":"x"},{"code":{"o":1}},{"code":"E2"}]}',
+            '{"id":"d"}', '{"id":"e","box_error_message":[]}']
+    df = spark.createDataFrame([(d, None) for d in docs], "payload string, ingested_at timestamp")
+    got = [(r["box_id"], r["box_error_code"], r["box_error_messages"]) for r in parse_boxes(df).collect()]
+    assert got == [("a", "", ""), ("b", "", ""), ("c", "E1 | E2", "x"), ("d", "", ""), ("e", "", "")]
