@@ -41,11 +41,10 @@ def _side(df: DataFrame, mapping: dict) -> DataFrame:
     return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
 
 
-def _joined_base(
-    transactions: DataFrame, users: DataFrame, boxes: DataFrame, partners: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Left joins from transactions: users on ``ta_id``, boxes on ``box_id``, partners on
-    ``user_id = user__id``. NULL keys never match, so every transaction row survives.
+def _joined_base(transactions: DataFrame, users: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Left joins from transactions: users on ``ta_id`` and boxes on ``box_id`` (partners
+    follow on ``user_id = user__id``). NULL keys never match, so every transaction row
+    survives.
 
     Both transaction sides come out of a shuffle on ``ta_id``, so their join reuses that
     partitioning. Boxes and partners are dimensions: adaptive execution broadcasts them
@@ -55,8 +54,7 @@ def _joined_base(
     t = transactions.select(*_TX)
     u = _side(users, _USER)
     b = _side(boxes, _BOX)
-    j = t.join(u, "ta_id", "left").join(b, F.col("box_id") == F.col("_box_key"), "left")
-    return j, partners
+    return t.join(u, "ta_id", "left").join(b, F.col("box_id") == F.col("_box_key"), "left")
 
 
 def _finish(j: DataFrame, vp_flag, partner_account, contact_legal_name) -> DataFrame:
@@ -92,7 +90,7 @@ def enriched_transactions(
     A user owning two partner profiles appears twice, as the partner join is on the
     partner's user id rather than its key.
     """
-    j, partners = _joined_base(transactions, users, boxes, partners)
+    j = _joined_base(transactions, users, boxes)
     p = partners.select(
         F.col("user__id").alias("_partner_user"),
         F.col("partner_type_volume_partner").alias("_vp"),
@@ -113,7 +111,7 @@ def deposits(
     the join, so no row is multiplied and then collapsed again. Partner columns that
     would differ between rows are NULL here.
     """
-    j, partners = _joined_base(transactions, users, boxes, partners)
+    j = _joined_base(transactions, users, boxes)
     p = (
         partners.where(F.col("user__id").isNotNull())
         .groupBy(F.col("user__id").alias("_partner_user"))

@@ -2,10 +2,10 @@
 box status history, micro-batch by micro-batch.
 
 Boxes, partners and the history are small, dimension-sized tables kept as versioned
-snapshots. Transactions and users are fact-sized: they are kept in keyed state (the
-latest row per key) and only the changed keys are written per batch; the reporting rows
-of transactions touched by a change (directly, or through their box or partner) are
-re-enriched and replace the old ones.
+snapshots. Transactions, users and the reporting table are fact-sized: they are kept as
+changelogs, and each batch writes only the changed keys. The reporting rows of every
+transaction touched by a change (directly, or through its box or partner) are
+re-enriched, and a transaction's rows are those of the newest batch that wrote it.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from sluice.plans.staging import (
     parse_users,
     stage_boxes,
 )
-from sluice.streaming.tables import read_current, read_version, write_changes, write_version
+from sluice.streaming.tables import read_current, read_current_groups, read_version, write_changes, write_version
 
 
 def _batch_time(batch: DataFrame):
@@ -113,12 +113,7 @@ def refresh_batch(spark: SparkSession, root: str):
             .distinct()
         )
         delta = enriched_transactions(t_all.join(touched, "ta_id", "left_semi"), u_all, boxes, partners)
-        prior_gold = read_version(spark, paths["reporting"], before=batch_id)
-        if prior_gold is None:
-            gold = delta
-        else:
-            gold = prior_gold.join(touched, "ta_id", "left_anti").unionByName(delta)
-        write_version(gold, batch_id, paths["reporting"])
+        write_changes(delta, batch_id, paths["reporting"])
         batch.unpersist()
 
     return on_batch
@@ -133,5 +128,8 @@ def read_refreshed(spark: SparkSession, root: str) -> dict:
     out["stage_users"] = read_current(spark, f"{root}/users", ["ta_id"], u.drop("batch_id").schema).select(*specs.USER_COLUMNS)
     out["stage_boxes"] = read_version(spark, f"{root}/boxes").select(*specs.BOX_COLUMNS)
     out["stage_partners"] = read_version(spark, f"{root}/partners").select(*[f.column for f in specs.PARTNER_FIELDS])
-    out["enriched_transactions"] = read_version(spark, f"{root}/reporting").select(*ENRICHED_COLUMNS)
+    g = spark.read.parquet(f"{root}/reporting")
+    out["enriched_transactions"] = read_current_groups(
+        spark, f"{root}/reporting", ["ta_id"], g.drop("batch_id").schema
+    ).select(*ENRICHED_COLUMNS)
     return out

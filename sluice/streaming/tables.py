@@ -75,3 +75,13 @@ def read_version(spark: SparkSession, path: str, before: int | None = None) -> D
     if newest is None:
         return None
     return table.where(F.col("version") == newest).drop("version")
+
+
+def read_current_groups(spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType) -> DataFrame:
+    """A changelog whose batches hold every current row of each key they touch (a key may
+    have several rows): the rows of each key from the newest batch that wrote it."""
+    log = _read(spark, path)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    newest = F.max("batch_id").over(Window.partitionBy(*key))
+    return log.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).select(*schema.fieldNames())

@@ -1,6 +1,5 @@
 """Reports against brute-force Python over the same staged rows."""
 
-import json
 from collections import defaultdict
 from datetime import timedelta
 
