@@ -117,20 +117,27 @@ APPROVAL_FEATURES = (
 )
 
 
+def approval_feature_columns() -> list:
+    """Numeric features with missing values as 0, plus a missing-value indicator each."""
+    cols = []
+    for c in APPROVAL_FEATURES:
+        cols.append((f"_v_{c}", F.coalesce(F.col(c).cast("double"), F.lit(0.0))))
+        cols.append((f"_m_{c}", F.col(c).isNull().cast("double")))
+    return cols
+
+
 def approval_features(t: DataFrame) -> DataFrame:
-    """Numeric features with missing values as 0 plus a missing-value indicator each."""
+    """Decided deposits as (label, feature vector) for fitting."""
     from pyspark.ml.feature import VectorAssembler
 
-    cols = []
-    for c in APPROVAL_FEATURES:
-        cols += [F.coalesce(F.col(c), F.lit(0.0)).alias(f"_v_{c}"), F.col(c).isNull().cast("double").alias(f"_m_{c}")]
-    framed = t.select("ta_id", "box_id", "uco_approved", *cols)
-    names = [n for c in APPROVAL_FEATURES for n in (f"_v_{c}", f"_m_{c}")]
-    return VectorAssembler(inputCols=names, outputCol="features").transform(framed)
+    cols = approval_feature_columns()
+    framed = t.select("ta_id", "box_id", "uco_approved", *[c.alias(n) for n, c in cols])
+    return VectorAssembler(inputCols=[n for n, _ in cols], outputCol="features").transform(framed)
 
 
 def approval_model(t: DataFrame):
-    """Logistic regression (standardised features) fitted on decided deposits."""
+    """Logistic regression (standardised internally) fitted on decided deposits; MLlib
+    aggregates the gradient over partitions, so only the coefficients reach the driver."""
     from pyspark.ml.classification import LogisticRegression
 
     decided = approval_features(t.where(F.col("uco_approved").isNotNull())).withColumn(
@@ -139,14 +146,18 @@ def approval_model(t: DataFrame):
     return LogisticRegression(maxIter=50, regParam=0.01, standardization=True).fit(decided)
 
 
-def approval_scores(model, t: DataFrame) -> DataFrame:
-    """Chance of approval for deposits, from a fitted ``approval_model``."""
-    from pyspark.ml.functions import vector_to_array
-
-    scored = model.transform(approval_features(t))
-    return scored.select(
-        "ta_id", "box_id", vector_to_array("probability")[1].alias("approval_probability"),
-        (F.col("prediction") == 1.0).alias("predicted_approved"),
+def approval_scores(model, t: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Chance of approval from a fitted ``approval_model``, as a built-in expression:
+    sigmoid(intercept + sum of coefficient * feature), evaluated in generated code
+    without vector conversions."""
+    weights = model.coefficients.toArray().tolist()
+    score = F.lit(float(model.intercept))
+    for (_, column), weight in zip(approval_feature_columns(), weights):
+        if weight:
+            score = score + F.lit(float(weight)) * column
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
+    return t.select(
+        "ta_id", "box_id", probability.alias("approval_probability"), (probability > threshold).alias("predicted_approved")
     )
 
 
