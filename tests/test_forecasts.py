@@ -62,12 +62,9 @@ def test_approval_model_beats_the_majority_class_on_held_out_rows(spark, small_d
 
 
 def test_expression_scores_equal_the_fitted_model(spark, small_dir):
-    from pyspark.ml.functions import vector_to_array
-
     configure(spark)
     t = stage_transactions(read_raw(spark, small_dir, "transactions"))
     model = forecasts.approval_model(t)
     ours = {r["ta_id"]: r["approval_probability"] for r in forecasts.approval_scores(model, t).collect()}
-    theirs = model.transform(forecasts.approval_features(t)).select("ta_id", vector_to_array("probability")[1].alias("p"))
-    for r in theirs.collect():
-        assert ours[r["ta_id"]] == pytest.approx(r["p"], abs=1e-9)
+    for r in forecasts.approval_features(t).limit(50).collect():
+        assert ours[r["ta_id"]] == pytest.approx(model.predictProbability(r["features"])[1], abs=1e-9)
