@@ -7,6 +7,7 @@ and writes the next state to another, since Parquet tables cannot be merged in p
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -159,14 +160,21 @@ def read_models(spark: SparkSession, root: str, names=STAGING_TABLES) -> dict:
     return {name: read_model(spark, root, name) for name in names}
 
 
+def write_models(tables: dict, root: str) -> None:
+    """Write independent tables as concurrent Spark jobs, so the scheduler can overlap one
+    table's straggling stage with the others' work."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        for job in [pool.submit(write_model, df, root, name) for name, df in tables.items()]:
+            job.result()
+
+
 def build_full(spark: SparkSession, raws: dict, root: str, reporting: bool = True) -> dict:
     """Write the four staged tables, then the reporting table from them; read them back.
 
     Staged tables are written first, so a strict conversion error fails the run before
     anything downstream, and the reporting join reads compact typed tables.
     """
-    for name, df in full_staging(raws).items():
-        write_model(df, root, name)
+    write_models(full_staging(raws), root)
     staged = read_models(spark, root)
     if reporting:
         gold = enriched_transactions(
@@ -180,8 +188,7 @@ def build_full(spark: SparkSession, raws: dict, root: str, reporting: bool = Tru
 def build_incremental(spark: SparkSession, raws: dict, prior_root: str, root: str, as_of) -> dict:
     """Write the next states of all models from the prior root's state and the raw lookbacks."""
     prior = read_models(spark, prior_root)
-    for name, df in incremental_staging(raws, prior, as_of).items():
-        write_model(df, root, name)
+    write_models(incremental_staging(raws, prior, as_of), root)
     staged = read_models(spark, root)
     prior_gold = read_model(spark, prior_root, REPORTING_TABLE)
     write_model(incremental_reporting(prior_gold, staged, as_of), root, REPORTING_TABLE)
