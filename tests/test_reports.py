@@ -247,3 +247,84 @@ def test_is_json_object(spark):
     docs = ['{"a":1}', '{"a":1,"a":2}', '{"a": tru', "", "[1]", '"s"', "  {}"]
     df = spark.createDataFrame([(d,) for d in docs], "payload string")
     assert [r[0] for r in df.select(is_json_object(df.payload)).collect()] == [True, True, False, False, False, False, True]
+
+
+def grouped(rows, key):
+    out = defaultdict(list)
+    for r in rows:
+        out[key(r)].append(r)
+    return out
+
+
+def test_hourly_deposit_profile(ctx):
+    rows = [r for r in ctx["e"] if r["ta_start_time_wib"] is not None]
+    want = [
+        (region, hour, len(rs), len({r["ta_start_time_wib"].date() for r in rs}), brute.total(r["ta_uco_volume"] for r in rs))
+        for (region, hour), rs in grouped(rows, lambda r: (r["region"], r["ta_start_time_wib"].hour)).items()
+    ]
+    same(reports.hourly_deposit_profile(ctx["se"]), want, ["region", "hour", "deposits", "days", "uco_volume"])
+
+
+def test_daily_region_volume(ctx):
+    day = lambda r: r["ta_start_time_wib"].date() if r["ta_start_time_wib"] else None
+    want = [
+        (region, d, len(rs), brute.total(r["ta_uco_volume"] for r in rs),
+         len({r["name"] for r in rs if r["name"] is not None}), len({r["username"] for r in rs if r["username"] is not None}))
+        for (region, d), rs in grouped(ctx["e"], lambda r: (r["region"], day(r))).items()
+    ]
+    same(reports.daily_region_volume(ctx["se"]), want, ["region", "day", "deposits", "uco_volume", "boxes", "users"])
+
+
+def test_brand_and_referral_breakdowns(ctx):
+    want = [(a, b, len(rs), brute.total(r["ta_uco_volume"] for r in rs))
+            for (a, b), rs in grouped(ctx["e"], lambda r: (r["user_type_apps"], r["box_brand_partner"])).items()]
+    same(reports.brand_partner_breakdown(ctx["se"]), want, ["user_type_apps", "box_brand_partner", "deposits", "uco_volume"])
+    want = [(code, len({r["username"] for r in rs if r["username"] is not None}), len(rs), brute.total(r["ta_uco_volume"] for r in rs))
+            for code, rs in grouped(ctx["e"], lambda r: r["referral_code_user"]).items()]
+    same(reports.referral_code_summary(ctx["se"]), want, ["referral_code_user", "users", "deposits", "uco_volume"])
+
+
+def test_durations(ctx):
+    neg = [(r["ta_id"], r["name"], r["duration_minute"]) for r in ctx["e"] if r["duration_minute"] is not None and r["duration_minute"] < 0]
+    same(reports.negative_duration_deposits(ctx["se"]), neg, ["ta_id", "name", "duration_minute"])
+
+    def pct(values, p):
+        s = sorted(values)
+        pos = p * (len(s) - 1)
+        lo, hi = int(pos), min(int(pos) + 1, len(s) - 1)
+        return s[lo] + (s[hi] - s[lo]) * (pos - lo)
+
+    rows = [r for r in ctx["e"] if r["duration_minute"] is not None]
+    want = [(n, len(rs), pct([r["duration_minute"] for r in rs], 0.5), pct([r["duration_minute"] for r in rs], 0.9),
+             min(r["duration_minute"] for r in rs), max(r["duration_minute"] for r in rs))
+            for n, rs in grouped(rows, lambda r: r["name"]).items()]
+    same(reports.deposit_duration_stats(ctx["se"]), want,
+         ["name", "deposits", "median_minutes", "p90_minutes", "min_minutes", "max_minutes"])
+
+
+def test_partner_volume_summary(ctx):
+    per_user = grouped([r for r in ctx["t"] if r["user_id"] is not None], lambda r: r["user_id"])
+    want = []
+    for p in ctx["p"]:
+        if p["_id"] is None:
+            continue
+        rs = per_user.get(p["user__id"], []) if p["user__id"] is not None else []
+        collected = brute.total(r["ta_uco_volume"] for r in rs) or 0.0
+        exp = p["expected_volume"]
+        want.append((p["_id"], len(rs), collected, collected / exp if exp else None))
+    same(reports.partner_volume_summary(ctx["sp"], ctx["st"]), want, ["_id", "deposits", "collected", "ratio"])
+
+
+def test_idle_boxes(ctx):
+    from datetime import datetime, timezone
+
+    as_of = datetime(2026, 1, 31, tzinfo=timezone.utc)
+    per_box = grouped([r for r in ctx["t"] if r["box_id"] is not None], lambda r: r["box_id"])
+    want = []
+    for b in ctx["b"]:
+        if b["box_id"] is None:
+            continue
+        starts = [r["ta_start_time"] for r in per_box.get(b["box_id"], []) if r["ta_start_time"] is not None]
+        if not any(s >= as_of - timedelta(days=7) for s in starts):
+            want.append((b["box_id"], b["name"], max(starts) if starts else None))
+    same(reports.idle_boxes(ctx["sb"], ctx["st"], as_of), want, ["box_id", "name", "last_start"])
