@@ -328,3 +328,47 @@ def test_idle_boxes(ctx):
         if not any(s >= as_of - timedelta(days=7) for s in starts):
             want.append((b["box_id"], b["name"], max(starts) if starts else None))
     same(reports.idle_boxes(ctx["sb"], ctx["st"], as_of), want, ["box_id", "name", "last_start"])
+
+
+def test_approximate_reports_within_tolerance(spark, ctx):
+    users = grouped([r for r in ctx["t"] if r["user_id"] is not None], lambda r: r["user_id"])
+    n = sum(len(rs) for rs in users.values())
+    got = {r["user_id"]: r["deposits"] for r in reports.heavy_users(ctx["st"], n).collect()}
+    for user, rs in users.items():
+        if len(rs) >= 0.01 * n:
+            assert abs(got[user] - len(rs)) <= 0.001 * n
+    assert all(len(users[u]) >= 0.009 * n for u in got)
+
+    exact = grouped(ctx["e"], lambda r: (r["name"], r["ta_start_time_wib"].date() if r["ta_start_time_wib"] else None))
+    approx = {(r["name"], r["day"]): r["users"] for r in reports.approx_distinct_users_by_box_day(ctx["se"]).collect()}
+    for k, rs in exact.items():
+        true = len({r["username"] for r in rs if r["username"] is not None})
+        assert abs(approx[k] - true) <= 0.05 * true
+
+    for r in reports.approx_volume_quantiles_by_region(ctx["se"]).collect():
+        vols = sorted(x["ta_uco_volume"] for x in ctx["e"] if x["region"] == r["region"] and x["ta_uco_volume"] is not None)
+        assert r["n"] == len(vols)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            ranks = [i + 1 for i, v in enumerate(vols) if v == r[col]]
+            assert ranks and min(abs(k - q * len(vols)) for k in ranks) <= 0.01 * len(vols) + 1
+
+
+def test_fetch_attempts_report(spark, ctx):
+    import pyarrow.parquet as pq
+
+    from sluice.sources.pages import fetch_attempts_report, land_pages
+    from sluice.sources.tables import read_table, table_path
+
+    pages = pq.read_table(table_path(ctx["folder"], "api_pages")).to_pylist()
+    df = read_table(spark, ctx["folder"], "api_pages")
+    landed = defaultdict(int)
+    for feed_rows in land_pages(df).values():
+        for r in feed_rows.collect():
+            landed[r["fetch_id"]] += 1
+    want = []
+    for fetch, rs in grouped(pages, lambda r: r["fetch_id"]).items():
+        per_request = grouped(rs, lambda r: r["skip"])
+        gave_up = any(all(x["status_code"] != 200 for x in req) for req in per_request.values())
+        want.append((fetch, rs[0]["feed"], len(per_request), len(rs), sum(1 for x in rs if x["status_code"] != 200),
+                     gave_up, landed.get(fetch, 0)))
+    same(fetch_attempts_report(df), want, ["fetch_id", "feed", "requests", "attempts", "failed_attempts", "gave_up", "records"])

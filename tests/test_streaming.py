@@ -100,3 +100,40 @@ def test_refresh_stream_equals_full_build(spark, small_dir, scratch):
     assert diff(rows_of(got["stage_boxes"], specs.BOX_COLUMNS), rows_of(b, specs.BOX_COLUMNS)) == ([], [])
     want = enriched_transactions(t, u, b, p)
     assert diff(rows_of(got["enriched_transactions"], ENRICHED_COLUMNS), rows_of(want, ENRICHED_COLUMNS)) == ([], [])
+
+
+def test_live_report_streams_equal_batch(spark, small_dir, odd_dir, scratch):
+    from collections import defaultdict
+
+    import brute
+    from test_staging import raw_rows
+
+    configure(spark)
+    for folder in (small_dir, odd_dir):
+        root = tempfile.mkdtemp(prefix="sluice-live-")
+        split_files(spark, read_raw(spark, folder, "transactions"), f"{root}/tx", 3)
+        split_files(spark, read_raw(spark, folder, "boxes"), f"{root}/box", 3)
+        hourly = latest.hourly_arrival_counts(raw_stream(spark, f"{root}/tx", max_files_per_trigger=1))
+        run(latest.start(hourly, f"{root}/ck1", latest.to_changelog(f"{root}/hourly")))
+        leaks = latest.leak_alerts(raw_stream(spark, f"{root}/box", max_files_per_trigger=1))
+        run(latest.start(leaks, f"{root}/ck2", latest.to_changelog(f"{root}/leaks")))
+
+        state = read_current(spark, f"{root}/hourly", ["hour", "ta_id"], hourly.schema)
+        got = {r["hour"]: (r["envelopes"], r["transactions"], r["late_envelopes"]) for r in latest.hourly_arrivals(state).collect()}
+        want = defaultdict(lambda: [0, set(), 0])
+        for r in brute.transactions(raw_rows(folder, "raw_api")):
+            h = r["ingested_at"].replace(minute=0, second=0, microsecond=0).replace(tzinfo=None)
+            want[h][0] += 1
+            if r["ta_id"] is not None:
+                want[h][1].add(r["ta_id"])
+            if r["updated_at"] is not None and (r["ingested_at"] - r["updated_at"]).total_seconds() > 12 * 3600:
+                want[h][2] += 1
+        assert got == {h: (v[0], len(v[1]), v[2]) for h, v in want.items()}
+
+        alerts = read_current(spark, f"{root}/leaks", ["box_id", "updatedat"], leaks.schema)
+        groups = defaultdict(list)
+        for r in brute.boxes(raw_rows(folder, "raw_api_box")):
+            if r["leakage"] is True:
+                groups[(r["box_id"], r["updatedat"])].append(r)
+        assert alerts.count() == len(groups)
+        assert sorted(r["polls"] for r in alerts.collect()) == sorted(len(v) for v in groups.values())
