@@ -11,7 +11,7 @@ from sluice.sources.tables import read_raw
 
 def _quarantine(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = f"{fresh_root(spark, name)}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -53,11 +53,11 @@ def run_cycle(
         prior_history = spark.read.parquet(f"{prior_root}/box_status_history")
 
     checks = transaction_key_checks(tables["stage_transactions"], tables["stage_users"])
-    checks.write.mode("overwrite").parquet(f"{root}/quality_report")
+    checks.write.mode("errorifexists").parquet(f"{root}/quality_report")
     tables["checks"] = spark.read.parquet(f"{root}/quality_report")
 
     history = box_status_history(tables["stage_boxes"], as_of, prior_history)
-    history.write.mode("overwrite").parquet(f"{root}/box_status_history")
+    history.write.mode("errorifexists").parquet(f"{root}/box_status_history")
     tables["box_status_history"] = spark.read.parquet(f"{root}/box_status_history")
     tables["landed"] = counts
     return tables
@@ -122,9 +122,9 @@ def run_live_cycle(
         tables = build_incremental(spark, raws, prior_root, root, as_utc(as_of))
         prior_history = spark.read.parquet(f"{prior_root}/box_status_history")
     checks = transaction_key_checks(tables["stage_transactions"], tables["stage_users"])
-    checks.write.mode("overwrite").parquet(f"{root}/quality_report")
+    checks.write.mode("errorifexists").parquet(f"{root}/quality_report")
     history = box_status_history(tables["stage_boxes"], as_of, prior_history)
-    history.write.mode("overwrite").parquet(f"{root}/box_status_history")
+    history.write.mode("errorifexists").parquet(f"{root}/box_status_history")
     tables["checks"] = spark.read.parquet(f"{root}/quality_report")
     tables["box_status_history"] = spark.read.parquet(f"{root}/box_status_history")
     tables["landed"] = landed

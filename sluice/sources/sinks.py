@@ -41,7 +41,7 @@ def partitioned_sink(
     path: str,
     day_of: Column,
     cluster_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_column: str = "day",
 ) -> None:
     """Write ``df`` partitioned by a day column derived from ``day_of``, clustered inside.
