@@ -1,8 +1,8 @@
 -- Per box group: boxes, boxes online, boxes reporting errors and oil held, over the latest
 -- state of each box (DuckDB).
 WITH docs AS (
-    SELECT payload, ingested_at FROM raw_api_box
-    WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    SELECT CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS payload, ingested_at
+    FROM raw_api_box
 ), polls AS (
     SELECT
         CASE WHEN json_type(payload, '$.id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL

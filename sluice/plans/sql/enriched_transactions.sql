@@ -116,7 +116,7 @@ u_docs AS (
     QUALIFY row_number() OVER (PARTITION BY ta_id ORDER BY updated_at DESC NULLS LAST, ingested_at DESC, user_pos) = 1
 ),
 b_docs AS (
-    SELECT payload, ingested_at FROM raw_api_box WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    SELECT CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS payload, ingested_at FROM raw_api_box
 ), b_texts AS (
     SELECT
         CASE WHEN json_type(payload, '$.id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.id') END AS t_box_id,
@@ -186,7 +186,7 @@ b_docs AS (
     QUALIFY row_number() OVER (PARTITION BY box_id ORDER BY updatedat DESC NULLS LAST, ingested_at DESC) = 1
 ),
 p_docs AS (
-    SELECT payload, ingested_at FROM raw_api_vp WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    SELECT CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS payload, ingested_at FROM raw_api_vp
 ), p_texts AS (
     SELECT
         CASE WHEN json_type(payload, '$._id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$._id') END AS t__id,

@@ -1,6 +1,6 @@
 -- Latest state of every box with its error codes and messages joined (DuckDB).
 WITH b_docs AS (
-    SELECT payload, ingested_at FROM raw_api_box WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    SELECT CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS payload, ingested_at FROM raw_api_box
 ), b_texts AS (
     SELECT
         CASE WHEN json_type(payload, '$.id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.id') END AS t_box_id,
