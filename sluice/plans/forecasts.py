@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.time import as_utc, instant
@@ -76,16 +76,25 @@ def deposit_volume_forecast(e: DataFrame, horizon_days: int = 7, history_days: i
 def box_fill_forecast(polls: DataFrame, t: DataFrame, as_of, rate_days: int = 7) -> DataFrame:
     """When each box reaches its fill limit: the fill rate is the slope of ``ucohold`` over
     the polls since the box was last emptied (a drop in ``ucohold``), or else the box's
-    deposited volume per hour over the last ``rate_days``."""
+    deposited volume per hour over the last ``rate_days``.
+
+    Skew-safe: each poll's previous reading comes from (box, hour) buckets, the last
+    emptying per box is an aggregate, and the slope is a partially aggregated
+    regression, so no box's polls are ordered in one window partition.
+    """
+    from sluice.plans.reports import with_previous
+
     p = polls.where(F.col("box_id").isNotNull() & F.col("ucohold").isNotNull()).select(
         "box_id", "ingested_at", "ucohold", "capacity_limit"
     )
-    w = Window.partitionBy("box_id").orderBy("ingested_at")
-    cycles = p.withColumn("_emptied", (F.col("ucohold") < F.lag("ucohold").over(w)).cast("int")).withColumn(
-        "_cycle", F.sum(F.coalesce("_emptied", F.lit(0))).over(w)
+    prev = with_previous(p, "box_id", "ingested_at", "ucohold")
+    emptied = (
+        prev.where(F.col("ucohold") < F.col("_prev"))
+        .groupBy(F.col("box_id").alias("_b"))
+        .agg(F.max("ingested_at").alias("_emptied_at"))
     )
-    current = cycles.withColumn("_last", F.max("_cycle").over(Window.partitionBy("box_id"))).where(
-        F.col("_cycle") == F.col("_last")
+    current = p.join(emptied, F.col("box_id") == F.col("_b"), "left").where(
+        F.col("_emptied_at").isNull() | (F.col("ingested_at") >= F.col("_emptied_at"))
     )
     hours = F.unix_micros("ingested_at") / F.lit(HOUR_MICROS)
     fit = current.groupBy("box_id").agg(

@@ -354,6 +354,27 @@ def referral_code_summary(e: DataFrame) -> DataFrame:
     )
 
 
+def with_previous(rows: DataFrame, key: str, ts: str, value: str) -> DataFrame:
+    """Add ``_prev``: the ``value`` of the row before each row in ``ts`` order within its
+    ``key``, without ordering all of a key's rows in one window partition.
+
+    Rows are ordered within (key, hour) buckets; the first row of a bucket takes the last
+    value of the key's previous non-empty hour, found by ordering per-hour summaries
+    (bounded by the hours spanned, not by rows). Ties in ``ts`` keep an arbitrary order.
+    """
+    hour = F.date_trunc("hour", F.col(ts))
+    bucketed = rows.withColumn("_hour", hour)
+    in_hour = Window.partitionBy(key, "_hour").orderBy(ts)
+    ranked = bucketed.withColumn("_prev_in", F.lag(value).over(in_hour))
+    ranked = ranked.withColumn("_first", F.row_number().over(in_hour) == 1)
+    last = bucketed.groupBy(key, "_hour").agg(F.max_by(value, ts).alias("_hour_last"))
+    by_hour = Window.partitionBy(key).orderBy("_hour")
+    carried = last.select(key, "_hour", F.lag("_hour_last").over(by_hour).alias("_before"))
+    joined = ranked.join(carried, [key, "_hour"])
+    prev = F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_prev_in"))
+    return joined.withColumn("_prev", prev).drop("_hour", "_prev_in", "_first", "_before")
+
+
 def consecutive_gaps(times: DataFrame, key: str, ts: str) -> DataFrame:
     """Differences in hours between consecutive ``ts`` values of each ``key`` (equal times
     give 0), without ordering all of a key's rows in one window partition.

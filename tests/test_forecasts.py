@@ -68,3 +68,38 @@ def test_expression_scores_equal_the_fitted_model(spark, small_dir):
     ours = {r["ta_id"]: r["approval_probability"] for r in forecasts.approval_scores(model, t).collect()}
     for r in forecasts.approval_features(t).limit(50).collect():
         assert ours[r["ta_id"]] == pytest.approx(model.predictProbability(r["features"])[1], abs=1e-9)
+
+
+def test_fill_forecast_matches_brute_force_on_polls(spark, small_dir, odd_dir):
+    import brute
+    from test_staging import raw_rows
+
+    from sluice.plans.staging import parse_boxes
+
+    configure(spark)
+    for folder in (small_dir, odd_dir):
+        polls = [r for r in brute.boxes(raw_rows(folder, "raw_api_box")) if r["box_id"] is not None and r["ucohold"] is not None]
+        per_box = {}
+        for r in sorted(polls, key=lambda r: r["ingested_at"]):
+            per_box.setdefault(r["box_id"], []).append(r)
+        want = {}
+        for box, rows in per_box.items():
+            drops = [b["ingested_at"] for a, b in zip(rows, rows[1:]) if b["ucohold"] < a["ucohold"]]
+            cycle = [r for r in rows if not drops or r["ingested_at"] >= max(drops)]
+            xs = [r["ingested_at"].timestamp() / 3600 for r in cycle]
+            ys = [r["ucohold"] for r in cycle]
+            n = len(xs)
+            slope = None
+            if n > 1:
+                mx, my = sum(xs) / n, sum(ys) / n
+                sxx = sum((x - mx) ** 2 for x in xs)
+                slope = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sxx if sxx else None
+            want[box] = (rows[-1]["ucohold"], slope)
+        t = stage_transactions(read_raw(spark, folder, "transactions"))
+        got = forecasts.box_fill_forecast(parse_boxes(read_raw(spark, folder, "boxes")), t, "2026-01-31T00:00:00Z").collect()
+        assert {r["box_id"] for r in got} == set(want)
+        for r in got:
+            latest, slope = want[r["box_id"]]
+            assert r["ucohold"] == pytest.approx(latest)
+            if slope is not None and slope > 1e-9:
+                assert r["fill_rate_per_hour"] == pytest.approx(slope, rel=1e-6)
