@@ -72,3 +72,18 @@ def test_fetch_report_counts(spark, small_dir):
     assert report.count() == pages.select("fetch_id").distinct().count()
     total = sum(r["records"] for r in report.collect())
     assert total == sum(df.count() for df in land_pages(pages).values())
+
+
+def test_raw_envelope_and_append_sink_round_trip(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from sluice.sources.sinks import append_sink, raw_envelope
+
+    configure(spark)
+    records = spark.createDataFrame([('{"id":"b1"}',), ('{"id":"b2"}',)], "payload string")
+    rows = raw_envelope(records, "2026-01-30T23:00:00Z")
+    assert append_sink(rows, str(tmp_path / "raw")) == 2
+    assert append_sink(rows.where(F.lit(False)), str(tmp_path / "raw")) == 0
+    back = spark.read.parquet(str(tmp_path / "raw"))
+    assert sorted(r["payload"] for r in back.collect()) == ['{"id":"b1"}', '{"id":"b2"}']
+    assert {str(r["ingest_date"]) for r in back.collect()} == {"2026-01-30"}
