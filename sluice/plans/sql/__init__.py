@@ -8,11 +8,21 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Streams whose state after all rows equals a batch query's result.
+SAME_RESULT_AS = {
+    "stream_latest_transactions": "stage_transactions",
+    "stream_latest_boxes": "stage_boxes",
+    "stream_daily_box_volume": "daily_box_volume",
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL text."""
     folder = resources.files(__name__)
-    return {
+    out = {
         item.name[: -len(".sql")]: item.read_text(encoding="utf-8")
         for item in folder.iterdir()
         if item.name.endswith(".sql")
     }
+    out.update({stream: out[batch] for stream, batch in SAME_RESULT_AS.items()})
+    return out
