@@ -51,12 +51,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     it is read from the session and must be set by whoever starts the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    # A folder given to SparkContext.setCheckpointDir (the static setting is unset).
+    given = spark.sparkContext.getCheckpointDir()
+    if not given:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return given.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
