@@ -28,7 +28,7 @@ RULES = [
     Rule("symbols", "10 * n_symbols > n_words"),
     Rule("repeated_lines", "10 * n_dup_lines > 4 * n_lines"),
     Rule("words_without_letters", "10 * n_unlettered_words > 3 * n_words"),
-    Rule("capitals", "10 * n_capitals > 4 * n_letters"),
+    Rule("capitals", "10 * n_capitals > 4 * word_chars"),
     Rule("word_length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
 ]
 
@@ -56,11 +56,11 @@ def measure(docs: DataFrame) -> DataFrame:
     counted = base.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        (F.char_length("text") - length_without(F.col("text"), f"[^{BLANKS}]")).cast("long").alias("word_chars"),
+        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         length_without(F.col("text"), "[^#*$%&|<>]").cast("long").alias("n_symbols"),
-        F.regexp_count("text", F.lit(rf"(?<![^{BLANKS}])[^{BLANKS}\p{{L}}]++(?![^{BLANKS}])")).cast("long").alias("n_unlettered_words"),
+        # Words after the first one that hold no letter.
+        F.regexp_count("text", F.lit(rf"[{BLANKS}][^{BLANKS}\p{{L}}]++(?![^{BLANKS}])")).cast("long").alias("n_unlettered_words"),
         length_without(F.col("text"), r"\P{Lu}").cast("long").alias("n_capitals"),
-        length_without(F.col("text"), r"\P{L}").cast("long").alias("n_letters"),
         F.filter(F.split("text", "\n", -1), lambda line: line.rlike(f"[^{BLANKS}]")).alias("lines"),
         # Positions fit in the low bits of a window's key, its hash in the others.
         F.length(F.bin(F.size("words"))).alias("bits"),
@@ -81,13 +81,18 @@ def measure(docs: DataFrame) -> DataFrame:
 def _repeat_words(windows: DataFrame) -> DataFrame:
     """Words inside a three-word window found twice or more: equal windows are neighbours
     among the sorted keys, and overlapping windows cover a word only once."""
-    repeated = windows.withColumn(
+    twins = windows.withColumn(
+        "twins",
+        F.expr(
+            """filter(sequence(0, greatest(size(keys) - 2, 0)),
+                 i -> shiftrightunsigned(keys[i] ^ get(keys, i + 1), bits) = 0)"""
+        ),
+    )
+    repeated = twins.withColumn(
         "repeated",
         F.expr(
-            """sort_array(transform(filter(keys, (k, i) ->
-                 (i > 0 AND shiftrightunsigned(k, bits) = shiftrightunsigned(keys[i - 1], bits))
-                 OR (i < size(keys) - 1 AND shiftrightunsigned(k, bits) = shiftrightunsigned(keys[i + 1], bits))),
-               k -> k & (shiftleft(1L, bits) - 1)))"""
+            """sort_array(transform(concat(twins, transform(twins, i -> i + 1)),
+                 i -> keys[i] & (shiftleft(1L, bits) - 1)))"""
         ),
     )
     covered = F.expr(
@@ -95,7 +100,7 @@ def _repeat_words(windows: DataFrame) -> DataFrame:
              (a, p) -> named_struct('past', p, 'n', a.n + least(3L, p - a.past)), a -> a.n)"""
     )
     return repeated.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop(
-        "keys", "repeated", "bits"
+        "keys", "twins", "repeated", "bits"
     )
 
 

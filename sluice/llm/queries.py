@@ -29,5 +29,4 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_lines",
         "n_unlettered_words",
         "n_capitals",
-        "n_letters",
     )

@@ -11,7 +11,8 @@ WORD = f"[^{BLANKS}]+"
 
 def word_array(text: Column) -> Column:
     """The words of a text in order; a null text has none."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
+    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, f"[{BLANKS}]+"))
 
 
 def word_count(text: Column) -> Column:
