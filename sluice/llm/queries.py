@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import quality
+from sluice.llm import quality, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,3 +30,9 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_unlettered_words",
         "n_capitals",
     )
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents: three-word shingles, at most three differing bits."""
+    groups = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, radius=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
