@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import quality, simhash
+from sluice.llm import quality, repeats, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,9 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: three-word shingles, at most three differing bits."""
     groups = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, radius=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages of 13 words or more that an earlier document holds."""
+    cleaned = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
