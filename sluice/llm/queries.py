@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import quality, repeats, simhash
+from sluice.llm import quality, repeats, simhash, token_files
+from sluice.session import work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +45,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the passages of 13 words or more that an earlier document holds."""
     cleaned = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_file_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write every document's token ids (end id 2) to compressed token files and read them back."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = work_dir(spark, "token-files")
+    counts = token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer, end_id=2)
+    read = token_files.read_token_files(spark, path, counts)
+    return read.select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
