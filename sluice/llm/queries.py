@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import quality, repeats, simhash, token_files
+from sluice.llm import pieces, quality, repeats, simhash, token_files
 from sluice.session import work_dir
 
 
@@ -56,3 +56,10 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     return read.select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, with a digest of the text that they decode to."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = pieces.decode(pieces.encode(_table(spark, tables_dir, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("text_sha256"))

@@ -3,6 +3,7 @@ their own. Words repeat, so most segments of a batch are encoded already."""
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -14,7 +15,7 @@ class SegmentEncoder:
     """Encodes segments through ``encode``, which takes a list of byte strings, and remembers
     up to ``most`` of them."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], most: int = 1_000_000):
         self.encode, self.most, self.known = encode, most, {}
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -22,7 +23,9 @@ class SegmentEncoder:
 
         ``offsets`` are the texts' byte offsets, ``cuts`` the places where segments begin.
         """
-        bounds = np.union1d(cuts, offsets)
+        begins = np.zeros(len(data) + 1, bool)
+        begins[cuts] = begins[offsets] = True
+        bounds = np.flatnonzero(begins)
         if len(bounds) < 2:
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
         codes, segments = distinct_pieces(data, bounds)
@@ -30,7 +33,7 @@ class SegmentEncoder:
         if len(self.known) > self.most:
             self.known = {}
         missing = [s for s in segments if s not in self.known]
-        self.known.update(zip(missing, (np.array(ids, "<u4").tobytes() for ids in self.encode(missing))))
+        self.known.update(zip(missing, (array("I", ids).tobytes() for ids in self.encode(missing))))
         encoded = [self.known[s] for s in segments]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         starts = np.cumsum(lengths) - lengths
