@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import pieces, quality, repeats, simhash, token_files
+from sluice.llm import language, pieces, quality, repeats, simhash, token_files
 from sluice.session import work_dir
 
 
@@ -63,3 +63,11 @@ def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     decoded = pieces.decode(pieces.encode(_table(spark, tables_dir, "documents"), model), model)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("text_sha256"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw a quarter of the labels."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.train(docs.where(~held_out))
+    return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
