@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import language, pieces, quality, repeats, simhash, token_files
+from sluice.llm import language, mixing, pieces, quality, repeats, simhash, sketches, token_files
 from sluice.session import work_dir
 
 
@@ -71,3 +71,26 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = language.train(docs.where(~held_out))
     return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well fingerprints tell an edited document from an unrelated one."""
+    pairs = sketches.edited_pairs(_table(spark, tables_dir, "documents"))
+    return pairs.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        sketches.as_text("sketch").alias("fingerprint"),
+        sketches.as_text("edited_sketch").alias("edited_fingerprint"),
+        sketches.containment("sketch", "edited_sketch").alias("near_edited"),
+        sketches.containment("sketch", "next_sketch").alias("near_next"),
+    )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    sizes, mixed = mixing.mix(_table(spark, tables_dir, "documents"))
+    taken = mixed.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    return sizes.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    )
