@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import language, mixing, pieces, quality, repeats, simhash, sketches, token_files
+from sluice.llm import disclosure, language, mixing, pieces, quality, repeats, simhash, sketches, token_files
 from sluice.session import work_dir
 
 
@@ -94,3 +94,16 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sizes.join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold personal data, and terms that disclose it."""
+    found = disclosure.find(_table(spark, tables_dir, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in disclosure.PATTERNS],
+        F.sha2(joined(F.col("spans")), 256).alias("base_sha256"),
+        joined(F.concat("spans", "terms")).alias("spans"),
+    )
