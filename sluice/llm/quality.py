@@ -45,16 +45,16 @@ def policy_mask(policy: str) -> int:
     return sum(1 << bit for bit, rule in enumerate(RULES) if rule.name in chosen)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Per document: the counts that the rules judge.
+def measure(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Per document: the counts that the rules judge, beside the column ``key``.
 
     A null text counts as empty: all counts are zero. Repeated documents are measured each
     on their own. Other columns of ``docs`` are left out.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    base = docs.select(F.col("doc_id"), text.alias("text"), word_array(F.col("text")).alias("words"))
+    base = docs.select(key, text.alias("text"), word_array(F.col("text")).alias("words"))
     counted = base.select(
-        "doc_id",
+        key,
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         length_without(F.col("text"), "[^#*$%&|<>]").cast("long").alias("n_symbols"),
@@ -104,9 +104,9 @@ def _repeat_words(windows: DataFrame) -> DataFrame:
     )
 
 
-def ledger(docs: DataFrame) -> DataFrame:
+def ledger(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """The measurements of every document and ``failures``, one bit per failed rule."""
-    measured = measure(docs)
+    measured = measure(docs, key)
     bits = [F.when(F.expr(rule.fails), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, rule in enumerate(RULES)]
     failures = bits[0]
     for bit in bits[1:]:
@@ -120,6 +120,12 @@ def passes(policy: str, failures: Column | None = None) -> Column:
     return failures.bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
+def passing(docs: DataFrame, policy: str) -> DataFrame:
+    """The documents that pass a policy, with all their columns."""
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    return ledger(whole, "document").where(passes(policy)).select("document.*")
+
+
 def ablation(recorded: DataFrame, policy: str) -> DataFrame:
     """Per rule of a policy: documents that fail it, and documents that only it rejects
     (those that leaving the rule out would bring back).
