@@ -123,7 +123,10 @@ def passes(policy: str, failures: Column | None = None) -> Column:
 def passing(docs: DataFrame, policy: str) -> DataFrame:
     """The documents that pass a policy, with all their columns."""
     whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
-    return ledger(whole, "document").where(passes(policy)).select("document.*")
+    # Without the generator in between, the condition would move below the ledger's steps and
+    # repeat all of them for every column that it looks at.
+    recorded = ledger(whole, "document").select(F.inline(F.array(F.struct("document", "failures"))))
+    return recorded.where(passes(policy)).select("document.*")
 
 
 def ablation(recorded: DataFrame, policy: str) -> DataFrame:
