@@ -111,7 +111,10 @@ def ledger(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     failures = bits[0]
     for bit in bits[1:]:
         failures = failures.bitwiseOR(bit)
-    return measured.withColumn("failures", failures.cast("long"))
+    recorded = measured.withColumn("failures", failures.cast("long"))
+    # Without the generator, a condition on the ledger would move below its steps and repeat
+    # all of them for every column that it looks at.
+    return recorded.select(F.inline(F.array(F.struct(*recorded.columns))))
 
 
 def passes(policy: str, failures: Column | None = None) -> Column:
@@ -123,10 +126,7 @@ def passes(policy: str, failures: Column | None = None) -> Column:
 def passing(docs: DataFrame, policy: str) -> DataFrame:
     """The documents that pass a policy, with all their columns."""
     whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
-    # Without the generator in between, the condition would move below the ledger's steps and
-    # repeat all of them for every column that it looks at.
-    recorded = ledger(whole, "document").select(F.inline(F.array(F.struct("document", "failures"))))
-    return recorded.where(passes(policy)).select("document.*")
+    return ledger(whole, "document").where(passes(policy)).select("document.*")
 
 
 def ablation(recorded: DataFrame, policy: str) -> DataFrame:

@@ -95,6 +95,8 @@ def decode(block: Block, table: Frequencies, checkpoint: int = 0) -> np.ndarray:
         out[a:b] = ids
         x = table.width[ids] * (x >> scale) + slot - table.first[ids]
         short = np.flatnonzero(x < LOW)
+        if place + len(short) > len(words):
+            raise ValueError("a block's words end too early for its checksum")
         x[short] = (x[short] << HALF) | words[place : place + len(short)]
         place += len(short)
         state[: b - a] = x

@@ -16,9 +16,10 @@ from sluice.session import ship_by_value
 
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
+REST = r"""\b(?:[^>"']++|"[^"]*"|'[^']*')*+>"""
 BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|"
-    r"section|table|td|th|title|tr|ul)\b[^>]*>",
+    r"section|table|td|th|title|tr|ul)" + REST,
     re.I,
 )
 TAG = re.compile(r"""<[/!?a-z](?:[^>"']++|"[^"]*"|'[^']*')*+>|<[/!?a-z][^>]*>""", re.I)
