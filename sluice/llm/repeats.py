@@ -100,21 +100,27 @@ def _shared_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for place in places:
                 phrase = signs[start + place : start + place + PHRASE]
                 shard.add_word(phrase, PHRASE)
+        if not len(shard):
+            continue
         shard.make_automaton()
-        for row, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-            start, end = int(first[row]), int(first[row + 1])
-            found = np.fromiter((last for last, _ in shard.iter(signs, start, end)), np.int64) - PHRASE + 1
-            around = np.unique(np.add.outer(found, np.arange(PHRASE - WINDOW, 1)))
-            around = around[(around >= start) & (around <= end - WINDOW)]
-            if len(around):
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(around), doc_id)),
-                        pa.array((around - start).astype(np.int32)),
-                        pa.array(windows[around].view(np.int64)),
-                    ],
-                    ["doc_id", "place", "window"],
-                )
+        # All texts of the batch are one stream. A phrase found across two of them only adds
+        # places to compare, as every window is compared in full and lies within one text.
+        last = np.fromiter((end for end, _ in shard.iter(signs)), np.int64)
+        around = np.zeros(len(words) + 2, np.int64)
+        np.add.at(around, np.maximum(last - WINDOW + 1, 0), 1)
+        np.add.at(around, last - PHRASE + 2, -1)
+        lengths = np.diff(first)
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        inside = np.arange(len(words)) + WINDOW <= np.repeat(first[1:], lengths)
+        at = np.flatnonzero((np.cumsum(around)[: len(words)] > 0) & inside)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(batch.column("doc_id").to_numpy()[text[at]]),
+                pa.array((at - first[text[at]]).astype(np.int32)),
+                pa.array(windows[at].view(np.int64)),
+            ],
+            ["doc_id", "place", "window"],
+        )
 
 
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
