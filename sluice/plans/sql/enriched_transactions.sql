@@ -1,232 +1,25 @@
 -- The reporting table: staged transactions with user, box and partner attributes, local
 -- times and labels (DuckDB).
-WITH tx_docs AS (
-    SELECT payload, ingested_at FROM raw_api WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
-), tx_texts AS (
-    SELECT
-        CASE WHEN json_type(payload, '$._id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$._id') END AS t__id,
-        CASE WHEN json_type(payload, '$.boxId') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.boxId') END AS t_box_id,
-        CASE WHEN json_type(payload, '$.TA_USER_ID') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.TA_USER_ID') END AS t_user_id,
-        CASE WHEN json_type(payload, '$.TA_ID') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.TA_ID') END AS t_ta_id,
-        CASE WHEN json_type(payload, '$.TA_Start_Time') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.TA_Start_Time') END AS t_ta_start_time,
-        CASE WHEN json_type(payload, '$.TA_End_Time') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.TA_End_Time') END AS t_ta_end_time,
-        CASE WHEN json_type(payload, '$.createdAt') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.createdAt') END AS t_created_at,
-        CASE WHEN json_type(payload, '$.updatedAt') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.updatedAt') END AS t_updated_at,
-        CASE WHEN json_type(payload, '$.TA_UCO_Volume') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.TA_UCO_Volume') END AS t_ta_uco_volume,
-        CASE WHEN json_type(payload, '$.TA_Slops_Volume') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.TA_Slops_Volume') END AS t_ta_slops_volume,
-        CASE WHEN json_type(payload, '$.TA_UCO_Weight') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.TA_UCO_Weight') END AS t_ta_uco_weight,
-        CASE WHEN json_type(payload, '$.TA_Slops_Weight') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.TA_Slops_Weight') END AS t_ta_slops_weight,
-        CASE WHEN json_type(payload, '$.UCO_Approved') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.UCO_Approved') END AS t_uco_approved,
-        CASE WHEN json_type(payload, '$.amount') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.amount') END AS t_amount,
-        CASE WHEN json_type(payload, '$.address.address') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.address.address') END AS t_address_detail,
-        CASE WHEN json_type(payload, '$.address.city') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.address.city') END AS t_city,
-        CASE WHEN json_type(payload, '$.address.country') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.address.country') END AS t_country,
-        CASE WHEN json_type(payload, '$.address.postcode') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.address.postcode') END AS t_postcode,
-        CASE WHEN json_type(payload, '$.bonus') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.bonus') END AS t_bonus,
-        CASE WHEN json_type(payload, '$.totalAmount') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.totalAmount') END AS t_total_amount,
-        CASE WHEN json_type(payload, '$.method') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.method') END AS t_method,
-        CASE WHEN json_type(payload, '$.extraData.alcohol_level') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.extraData.alcohol_level') END AS t_alcohol_level,
-        CASE WHEN json_type(payload, '$.extraData.carbon_level') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.extraData.carbon_level') END AS t_carbon_level,
-        CASE WHEN json_type(payload, '$.extraData.density') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.extraData.density') END AS t_density,
-        CASE WHEN json_type(payload, '$.extraData.density_blackbox') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.extraData.density_blackbox') END AS t_density_blackbox,
-        CASE WHEN json_type(payload, '$.extraData.density_config') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.extraData.density_config') END AS t_density_config,
-        CASE WHEN json_type(payload, '$.extraData.detail_transaction') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.extraData.detail_transaction') END AS t_detail_transaction,
-        CASE WHEN json_type(payload, '$.fare') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.fare') END AS t_fare,
-        CASE WHEN json_type(payload, '$.admin_id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.admin_id') END AS t_admin_id,
-        CASE WHEN json_type(payload, '$.uco_price_per_liter') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.uco_price_per_liter') END AS t_uco_price_per_liter,
-        CASE WHEN json_type(payload, '$.slug.user_brand_partner') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.slug.user_brand_partner') END AS t_user_brand_partner,
-        CASE WHEN json_type(payload, '$.slug.box_brand_partner') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.slug.box_brand_partner') END AS t_box_brand_partner,
-        ingested_at
-    FROM tx_docs
-), tx_typed AS (
-    SELECT
-        t__id AS _id,
-        t_box_id AS box_id,
-        t_user_id AS user_id,
-        regexp_replace(t_ta_id, '^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$', '', 'g') AS ta_id,
-        CASE WHEN regexp_full_match(t_ta_start_time, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([Tt ][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?') THEN try_cast(CASE WHEN regexp_matches(t_ta_start_time, '([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN t_ta_start_time ELSE t_ta_start_time || '+00:00' END AS TIMESTAMPTZ) END AS ta_start_time,
-        CASE WHEN regexp_full_match(t_ta_end_time, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([Tt ][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?') THEN try_cast(CASE WHEN regexp_matches(t_ta_end_time, '([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN t_ta_end_time ELSE t_ta_end_time || '+00:00' END AS TIMESTAMPTZ) END AS ta_end_time,
-        CASE WHEN regexp_full_match(t_created_at, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([Tt ][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?') THEN try_cast(CASE WHEN regexp_matches(t_created_at, '([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN t_created_at ELSE t_created_at || '+00:00' END AS TIMESTAMPTZ) END AS created_at,
-        CASE WHEN regexp_full_match(t_updated_at, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([Tt ][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?') THEN try_cast(CASE WHEN regexp_matches(t_updated_at, '([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN t_updated_at ELSE t_updated_at || '+00:00' END AS TIMESTAMPTZ) END AS updated_at,
-        CASE WHEN regexp_full_match(t_ta_uco_volume, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_ta_uco_volume AS DOUBLE) END AS ta_uco_volume,
-        CASE WHEN regexp_full_match(t_ta_slops_volume, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_ta_slops_volume AS DOUBLE) END AS ta_slops_volume,
-        CASE WHEN regexp_full_match(t_ta_uco_weight, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_ta_uco_weight AS DOUBLE) END AS ta_uco_weight,
-        CASE WHEN regexp_full_match(t_ta_slops_weight, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_ta_slops_weight AS DOUBLE) END AS ta_slops_weight,
-        CASE lower(t_uco_approved) WHEN 'true' THEN true WHEN 'false' THEN false END AS uco_approved,
-        CASE WHEN regexp_full_match(t_amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_amount AS DOUBLE) END AS amount,
-        t_address_detail AS address_detail,
-        t_city AS city,
-        t_country AS country,
-        t_postcode AS postcode,
-        CASE WHEN regexp_full_match(t_bonus, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_bonus AS DOUBLE) END AS bonus,
-        CASE WHEN regexp_full_match(t_total_amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_total_amount AS DOUBLE) END AS total_amount,
-        t_method AS method,
-        t_alcohol_level AS alcohol_level,
-        t_carbon_level AS carbon_level,
-        CASE WHEN regexp_full_match(t_density, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_density AS DOUBLE) END AS density,
-        CASE WHEN regexp_full_match(t_density_blackbox, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_density_blackbox AS DOUBLE) END AS density_blackbox,
-        CASE WHEN regexp_full_match(t_density_config, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_density_config AS DOUBLE) END AS density_config,
-        t_detail_transaction AS detail_transaction,
-        CASE WHEN regexp_full_match(t_fare, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_fare AS DOUBLE) END AS fare,
-        t_admin_id AS admin_id,
-        CASE WHEN regexp_full_match(t_uco_price_per_liter, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_uco_price_per_liter AS DOUBLE) END AS uco_price_per_liter,
-        t_user_brand_partner AS user_brand_partner,
-        t_box_brand_partner AS box_brand_partner,
-        ingested_at
-    FROM tx_texts
-), stg_transaction AS (
-    SELECT * FROM tx_typed WHERE ta_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY ta_id ORDER BY updated_at DESC NULLS LAST, ingested_at DESC) = 1
-),
-u_docs AS (
-    SELECT payload, ingested_at, json_extract(payload, '$.user[*]') AS elems
-    FROM raw_api WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.user') = 'ARRAY'
-), u_elems AS (
-    SELECT payload, ingested_at, unnest(elems) AS elem, generate_subscripts(elems, 1) AS user_pos FROM u_docs
-), u_texts AS (
-    SELECT
-        CASE WHEN json_type(payload, '$._id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$._id') END AS t__id,
-        CASE WHEN json_type(payload, '$.TA_ID') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.TA_ID') END AS t_ta_id,
-        CASE WHEN json_type(payload, '$.createdAt') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.createdAt') END AS t_created_at,
-        CASE WHEN json_type(payload, '$.updatedAt') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.updatedAt') END AS t_updated_at,
-        CASE WHEN json_type(elem, '$.name') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(elem, '$.name') END AS full_name,
-        CASE WHEN json_type(elem, '$.username') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(elem, '$.username') END AS username,
-        CASE WHEN json_type(elem, '$.user_type') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(elem, '$.user_type') END AS user_type,
-        CASE WHEN json_type(elem, '$.email') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(elem, '$.email') END AS email,
-        CASE WHEN json_type(elem, '$.phone.number') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(elem, '$.phone.number') END AS phone_number,
-        CASE WHEN json_type(elem, '$.address') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(elem, '$.address') END AS address,
-        CASE WHEN json_type(elem, '$.city') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(elem, '$.city') END AS city,
-        CASE WHEN json_type(elem, '$.postcode') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(elem, '$.postcode') END AS postcode,
-        CASE WHEN json_type(elem, '$.region') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(elem, '$.region') END AS region,
-        CASE WHEN json_type(elem, '$.country') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(elem, '$.country') END AS country,
-        CASE WHEN json_type(elem, '$.currency') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(elem, '$.currency') END AS currency,
-        CASE WHEN json_type(elem, '$.referral_code') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(elem, '$.referral_code') END AS referral_code,
-        ingested_at, user_pos
-    FROM u_elems
-), u_typed AS (
-    SELECT
-        t__id AS _id,
-        regexp_replace(t_ta_id, '^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$', '', 'g') AS ta_id,
-        CASE WHEN regexp_full_match(t_created_at, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([Tt ][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?') THEN try_cast(CASE WHEN regexp_matches(t_created_at, '([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN t_created_at ELSE t_created_at || '+00:00' END AS TIMESTAMPTZ) END AS created_at,
-        CASE WHEN regexp_full_match(t_updated_at, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([Tt ][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?') THEN try_cast(CASE WHEN regexp_matches(t_updated_at, '([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN t_updated_at ELSE t_updated_at || '+00:00' END AS TIMESTAMPTZ) END AS updated_at,
-        full_name, username, user_type, email, phone_number, address, city, postcode, region, country, currency, referral_code, ingested_at, user_pos
-    FROM u_texts
-), stg_user AS (
-    SELECT * FROM u_typed WHERE ta_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY ta_id ORDER BY updated_at DESC NULLS LAST, ingested_at DESC, user_pos) = 1
-),
-b_docs AS (
-    SELECT CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS payload, ingested_at FROM raw_api_box
-), b_texts AS (
-    SELECT
-        CASE WHEN json_type(payload, '$.id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.id') END AS t_box_id,
-        CASE WHEN json_type(payload, '$.name') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.name') END AS t_name,
-        CASE WHEN json_type(payload, '$.model') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.model') END AS t_model,
-        CASE WHEN json_type(payload, '$.status') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.status') END AS t_status,
-        CASE WHEN json_type(payload, '$.gpsLatitude') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.gpsLatitude') END AS t_gpsLatitude,
-        CASE WHEN json_type(payload, '$.gpsLongitude') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.gpsLongitude') END AS t_gpsLongitude,
-        CASE WHEN json_type(payload, '$.lUCOHold') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.lUCOHold') END AS t_ucohold,
-        CASE WHEN json_type(payload, '$.lSlopsHold') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.lSlopsHold') END AS t_slopshold,
-        CASE WHEN json_type(payload, '$.createdAt') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.createdAt') END AS t_createdat,
-        CASE WHEN json_type(payload, '$.updatedAt') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.updatedAt') END AS t_updatedat,
-        CASE WHEN json_type(payload, '$.chamberTemp') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.chamberTemp') END AS t_chambertemp,
-        CASE WHEN json_type(payload, '$.capacity.uco') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.capacity.uco') END AS t_capacity_uco,
-        CASE WHEN json_type(payload, '$.capacity.slops') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.capacity.slops') END AS t_capacity_slops,
-        CASE WHEN json_type(payload, '$.capacity.uco_limit') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.capacity.uco_limit') END AS t_capacity_limit,
-        CASE WHEN json_type(payload, '$.address') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.address') END AS t_address,
-        CASE WHEN json_type(payload, '$.dashCollectionPoint') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.dashCollectionPoint') END AS t_dashcollectionpoint,
-        CASE WHEN json_type(payload, '$.isOpen') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.isOpen') END AS t_isopen,
-        CASE WHEN json_type(payload, '$.group') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.group') END AS t_group_id,
-        CASE WHEN json_type(payload, '$.group_name') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.group_name') END AS t_group_name,
-        CASE WHEN json_type(payload, '$.internal_id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.internal_id') END AS t_internal_id,
-        CASE WHEN json_type(payload, '$.number') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.number') END AS t_number,
-        CASE WHEN json_type(payload, '$.lastUsed') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.lastUsed') END AS t_lastused,
-        CASE WHEN json_type(payload, '$.leakage') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.leakage') END AS t_leakage,
-        CASE WHEN json_type(payload, '$.city') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.city') END AS t_city,
-        CASE WHEN json_type(payload, '$.region') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.region') END AS t_region,
-        CASE WHEN json_type(payload, '$.postcode') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.postcode') END AS t_postcode,
-        CASE WHEN json_type(payload, '$.box_state') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.box_state') END AS t_box_state,
-        CASE WHEN json_type(payload, '$.box_error_message') = 'ARRAY' THEN array_to_string(list_filter(list_transform(json_extract(payload, '$.box_error_message[*]'), lambda x: CASE WHEN json_type(x, '$.message') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(x, '$.message') END), lambda x: x IS NOT NULL), ' | ') ELSE '' END AS box_error_messages,
-        CASE WHEN json_type(payload, '$.box_error_message') = 'ARRAY' THEN array_to_string(list_filter(list_transform(json_extract(payload, '$.box_error_message[*]'), lambda x: CASE WHEN json_type(x, '$.code') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(x, '$.code') END), lambda x: x IS NOT NULL), ' | ') ELSE '' END AS box_error_code,
-        ingested_at
-    FROM b_docs
-), b_typed AS (
-    SELECT
-        t_box_id AS box_id,
-        t_name AS name,
-        t_model AS model,
-        t_status AS status,
-        CASE WHEN regexp_full_match(t_gpsLatitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_gpsLatitude AS DOUBLE) END AS gpsLatitude,
-        CASE WHEN regexp_full_match(t_gpsLongitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_gpsLongitude AS DOUBLE) END AS gpsLongitude,
-        CASE WHEN regexp_full_match(t_ucohold, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_ucohold AS DOUBLE) END AS ucohold,
-        CASE WHEN regexp_full_match(t_slopshold, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_slopshold AS DOUBLE) END AS slopshold,
-        CASE WHEN regexp_full_match(t_createdat, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([Tt ][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?') THEN try_cast(CASE WHEN regexp_matches(t_createdat, '([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN t_createdat ELSE t_createdat || '+00:00' END AS TIMESTAMPTZ) END AS createdat,
-        CASE WHEN regexp_full_match(t_updatedat, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([Tt ][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?') THEN try_cast(CASE WHEN regexp_matches(t_updatedat, '([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN t_updatedat ELSE t_updatedat || '+00:00' END AS TIMESTAMPTZ) END AS updatedat,
-        CASE WHEN regexp_full_match(t_chambertemp, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_chambertemp AS DOUBLE) END AS chambertemp,
-        CASE WHEN regexp_full_match(t_capacity_uco, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_capacity_uco AS DOUBLE) END AS capacity_uco,
-        CASE WHEN regexp_full_match(t_capacity_slops, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_capacity_slops AS DOUBLE) END AS capacity_slops,
-        CASE WHEN regexp_full_match(t_capacity_limit, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_capacity_limit AS DOUBLE) END AS capacity_limit,
-        t_address AS address,
-        CASE lower(t_dashcollectionpoint) WHEN 'true' THEN true WHEN 'false' THEN false END AS dashcollectionpoint,
-        CASE lower(t_isopen) WHEN 'true' THEN true WHEN 'false' THEN false END AS isopen,
-        t_group_id AS group_id,
-        t_group_name AS group_name,
-        t_internal_id AS internal_id,
-        CASE WHEN regexp_full_match(t_number, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(t_number AS DOUBLE) END AS number,
-        CASE WHEN regexp_full_match(t_lastused, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([Tt ][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?') THEN try_cast(CASE WHEN regexp_matches(t_lastused, '([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN t_lastused ELSE t_lastused || '+00:00' END AS TIMESTAMPTZ) END AS lastused,
-        CASE lower(t_leakage) WHEN 'true' THEN true WHEN 'false' THEN false END AS leakage,
-        t_city AS city,
-        t_region AS region,
-        t_postcode AS postcode,
-        t_box_state AS box_state,
-        box_error_messages, box_error_code, ingested_at
-    FROM b_texts
-), stg_box_status AS (
-    SELECT * FROM b_typed
-    QUALIFY row_number() OVER (PARTITION BY box_id ORDER BY updatedat DESC NULLS LAST, ingested_at DESC) = 1
-),
-p_docs AS (
-    SELECT CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS payload, ingested_at FROM raw_api_vp
-), p_texts AS (
-    SELECT
-        CASE WHEN json_type(payload, '$._id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$._id') END AS t__id,
-        CASE WHEN json_type(payload, '$.partner_account') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.partner_account') END AS t_partner_account,
-        CASE WHEN json_type(payload, '$.updatedAt') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.updatedAt') END AS t_updatedat,
-        CASE WHEN json_type(payload, '$.partner_type.volume_partner') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.partner_type.volume_partner') END AS t_partner_type_volume_partner,
-        CASE WHEN json_type(payload, '$.contact.legal_name') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.contact.legal_name') END AS t_contact_legal_name,
-        CASE WHEN json_type(payload, '$.user._id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE json_extract_string(payload, '$.user._id') END AS t_user__id,
-        ingested_at
-    FROM p_docs
-), p_typed AS (
-    SELECT
-        t__id AS _id,
-        t_partner_account AS partner_account,
-        CASE WHEN regexp_full_match(t_updatedat, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([Tt ][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?') THEN try_cast(CASE WHEN regexp_matches(t_updatedat, '([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN t_updatedat ELSE t_updatedat || '+00:00' END AS TIMESTAMPTZ) END AS updatedat,
-        CASE lower(t_partner_type_volume_partner) WHEN 'true' THEN true WHEN 'false' THEN false END AS partner_type_volume_partner,
-        t_contact_legal_name AS contact_legal_name,
-        t_user__id AS user__id,
-        ingested_at
-    FROM p_texts
-), stg_vp AS (
-    SELECT * FROM p_typed
-    QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedat DESC NULLS LAST, ingested_at DESC) = 1
+-- Follows the staged tables.
+, people AS (
+    SELECT ta_id, username, full_name, user_type, email, phone_number, city AS user_city, postcode AS user_postcode,
+           region AS user_region, referral_code
+    FROM stg_user
+), places AS (
+    SELECT box_id, name, city AS box_city, region, group_name, postcode AS box_postcode, model AS box_model FROM stg_box_status
+), owners AS (
+    SELECT user__id AS user_id, partner_type_volume_partner AS is_vp, partner_account, contact_legal_name FROM stg_vp
+), local_times AS (
+    SELECT * REPLACE (updated_at AT TIME ZONE 'Asia/Jakarta' AS updated_at),
+           ta_start_time AT TIME ZONE 'Asia/Jakarta' AS ta_start_time_wib, ta_end_time AT TIME ZONE 'Asia/Jakarta' AS ta_end_time_wib
+    FROM stg_transaction
 )
-SELECT
-    a.ta_id, e.name, e.city AS box_city, e.region, c.username, e.group_name,
-    CASE WHEN d.partner_type_volume_partner THEN 'Yes' ELSE 'No' END AS vp_status,
-    timezone('Asia/Jakarta', a.ta_start_time) AS ta_start_time_wib,
-    timezone('Asia/Jakarta', a.ta_end_time) AS ta_end_time_wib,
-    timezone('Asia/Jakarta', a.updated_at) AS updated_at,
-    round(date_diff('second', timezone('Asia/Jakarta', a.ta_start_time), timezone('Asia/Jakarta', a.ta_end_time)) / 60, 2) AS duration_minute,
-    a.ta_uco_volume, a.ta_slops_volume, a.ta_uco_weight, a.ta_slops_weight, a.uco_approved, a.amount, a.bonus,
-    a.fare, a.total_amount, a.method, a.density, a.detail_transaction, a.box_brand_partner, a.alcohol_level,
-    e.postcode AS box_postcode, c.full_name, c.user_type, c.email, c.phone_number, c.city AS user_city,
-    c.postcode AS user_postcode, c.region AS user_region, c.referral_code, d.partner_account, d.contact_legal_name,
-    e.model AS box_model,
-    CASE WHEN a.user_brand_partner IS NULL OR a.user_brand_partner IN ('artotel', 'greenbooks') THEN 'ucollectapps'
-         ELSE a.user_brand_partner END AS user_type_apps,
-    coalesce(c.referral_code, 'no referral code') AS referral_code_user
-FROM stg_transaction a
-LEFT JOIN stg_user c ON a.ta_id = c.ta_id
-LEFT JOIN stg_box_status e ON a.box_id = e.box_id
-LEFT JOIN stg_vp d ON a.user_id = d.user__id
+SELECT ta_id, name, box_city, region, username, group_name, if(is_vp, 'Yes', 'No') AS vp_status,
+       ta_start_time_wib, ta_end_time_wib, updated_at,
+       round(date_diff('second', ta_start_time_wib, ta_end_time_wib) / 60, 2) AS duration_minute,
+       ta_uco_volume, ta_slops_volume, ta_uco_weight, ta_slops_weight, uco_approved, amount, bonus, fare, total_amount, method,
+       density, detail_transaction, box_brand_partner, alcohol_level, box_postcode, full_name, user_type, email, phone_number,
+       user_city, user_postcode, user_region, referral_code, partner_account, contact_legal_name, box_model,
+       if(coalesce(user_brand_partner, 'artotel') IN ('artotel', 'greenbooks'), 'ucollectapps', user_brand_partner) AS user_type_apps,
+       coalesce(referral_code, 'no referral code') AS referral_code_user
+FROM local_times LEFT JOIN people USING (ta_id) LEFT JOIN places USING (box_id) LEFT JOIN owners USING (user_id)
