@@ -12,17 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal-number text: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Integer text: optional sign and digits.
-INTEGER_NUMBER = r"^[+-]?[0-9]+$"
+INTEGER_NUMBER = r"^[+-]?[0-9]+\z"
 # ISO date, optionally with a time to the second (fraction allowed) and an offset.
 ISO_TIMESTAMP = (
     r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
     r"([Tt ][0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?"
-    r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 _HAS_TIME = r"[Tt ][0-9]{1,2}:"
-_HAS_OFFSET = r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_HAS_OFFSET = r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 
 def to_double(text: Column) -> Column:

@@ -73,7 +73,13 @@ def scalar_text(doc: Column, payload: Column, path: str) -> Column:
     real_type = F.schema_of_variant(
         F.try_variant_get(F.try_parse_json(payload), _json_path(path), "variant")
     )
-    return F.when(looks_nested, F.when(real_type == F.lit("STRING"), text)).otherwise(text)
+    # The parser rewrites very small and very large numbers with an exponent.
+    as_written = F.try_variant_get(F.try_parse_json(payload), _json_path(path), "string")
+    return (
+        F.when(looks_nested, F.when(real_type == F.lit("STRING"), text))
+        .when(text.rlike(r"^-?[0-9.]+E-?[0-9]+\z"), as_written)
+        .otherwise(text)
+    )
 
 
 def variant_scalar(value: Column, path: str) -> Column:
@@ -85,13 +91,24 @@ def variant_scalar(value: Column, path: str) -> Column:
     ).otherwise(F.try_variant_get(value, json_path, "string"))
 
 
+# Parser options under which text in single quotes is not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def is_one_document(payload: Column) -> Column:
+    """False when text follows the JSON document, which the parsers would ignore."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object(payload: Column) -> Column:
-    """True when the text parses as a JSON object (a repeated key still parses).
+    """True when the text is one JSON object and nothing else (a repeated key still parses).
 
     ``json_object_keys`` streams over the outermost object only and is NULL for invalid
-    JSON, other JSON values and empty text.
+    JSON, other JSON values and empty text; it accepts single quotes, the variant does not.
     """
-    return F.json_object_keys(payload).isNotNull()
+    return (
+        F.json_object_keys(payload).isNotNull() & is_one_document(payload) & F.try_parse_json(payload).isNotNull()
+    )
 
 
 def drop_object_field(document: Column, parent: str, name: str) -> Column:

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.jobs.common import fresh_root, prepare
 from sluice.sources import pages as saved
 from sluice.sources.sinks import append_sink
-from sluice.sources.tables import read_table
+from sluice.sources.tables import RAW_SCHEMA, read_table
+
+log = logging.getLogger(__name__)
 
 
 def _land(spark: SparkSession, tables_dir: str, feed: str, name: str) -> DataFrame:
     prepare(spark)
     rows = saved.land_pages(read_table(spark, tables_dir, "api_pages"))[feed]
     path = f"{fresh_root(spark, name)}/raw"
-    append_sink(rows.select("payload", "ingested_at"), path)
-    return spark.read.parquet(path).select("payload", "ingested_at")
+    landed = append_sink(rows.select("payload", "ingested_at"), path)
+    log.info("%s: %d rows landed", name, landed)
+    return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
 def land_transaction_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

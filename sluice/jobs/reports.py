@@ -238,7 +238,7 @@ def deposit_volume_forecast_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Each box's collected volume forecast for the next seven local days."""
     from sluice.plans.forecasts import deposit_volume_forecast
 
-    return deposit_volume_forecast(_e(spark, tables_dir))
+    return deposit_volume_forecast(_t(spark, tables_dir), run_time(spark, tables_dir))
 
 
 def box_fill_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:

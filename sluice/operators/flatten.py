@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.casts import safe_cast, strict_cast
-from sluice.functions.json import leaf, scalar_text, schema_for_paths, variant_scalar
+from sluice.functions.json import STRICT_JSON, is_one_document, leaf, scalar_text, schema_for_paths, variant_scalar
 from sluice.functions.text import trim_key
 
 DOC = "_doc"
@@ -38,7 +38,8 @@ def parse_documents(
     NULL ``_doc``; a wrongly shaped field leaves its siblings intact.
     """
     schema = schema_for_paths([f.path for f in fields], arrays)
-    return df.withColumn(DOC, F.from_json(F.col(payload), schema))
+    text = F.when(is_one_document(F.col(payload)), F.col(payload))
+    return df.withColumn(DOC, F.from_json(text, schema, STRICT_JSON))
 
 
 TEXT = "_text_"

@@ -9,16 +9,15 @@ when they are small.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.time import as_utc, instant
+from sluice.functions.time import instant, local_datetime
 
 # Consistency constant turning a median absolute deviation into a standard deviation.
 MAD_TO_SIGMA = 1.4826
 HOUR_MICROS = 3_600_000_000.0
+MOST_HOURS = 24 * 365 * 5000
 
 
 def density_anomaly_scores(t: DataFrame, threshold: float = 3.5, accuracy: int = 10_000) -> DataFrame:
@@ -44,39 +43,36 @@ def density_anomaly_scores(t: DataFrame, threshold: float = 3.5, accuracy: int =
     )
 
 
-def deposit_volume_forecast(e: DataFrame, horizon_days: int = 7, history_days: int = 28) -> DataFrame:
-    """Forecast each box's collected volume for the ``horizon_days`` local days after its
-    last active day: a least-squares trend over its last ``history_days`` of daily volume
-    (days without deposits count as 0), floored at zero."""
+def deposit_volume_forecast(t: DataFrame, as_of, horizon_days: int = 7) -> DataFrame:
+    """Forecast each box's collected volume for the ``horizon_days`` local days after the
+    day of the run: a least-squares trend over all its days since its first deposit (days
+    without deposits count as 0), floored at zero."""
+    today = F.to_date(local_datetime(instant(as_of)))
     daily = (
-        e.where(F.col("name").isNotNull() & F.col("ta_start_time_wib").isNotNull())
-        .groupBy("name", F.to_date("ta_start_time_wib").alias("day"))
+        t.where(F.col("box_id").isNotNull() & F.col("ta_start_time").isNotNull())
+        .groupBy("box_id", F.to_date(local_datetime(F.col("ta_start_time"))).alias("day"))
         .agg(F.coalesce(F.sum("ta_uco_volume"), F.lit(0.0)).alias("volume"))
+        .where(F.col("day") <= today)
     )
-    last = daily.groupBy(F.col("name").alias("_n")).agg(F.max("day").alias("last_day"))
-    calendar = last.select(
-        "_n", "last_day", F.explode(F.sequence(F.date_sub("last_day", history_days - 1), F.col("last_day"))).alias("day")
+    calendar = daily.groupBy("box_id").agg(F.min("day").alias("first_day")).select(
+        "box_id", F.explode(F.sequence("first_day", today)).alias("day")
     )
-    filled = calendar.join(
-        daily, (F.col("_n") == F.col("name")) & (calendar["day"] == daily["day"]), "left"
-    ).select(F.col("_n").alias("name"), calendar["day"].alias("day"), "last_day", F.coalesce("volume", F.lit(0.0)).alias("volume"))
-    x = F.datediff("day", "last_day").cast("double")
-    fit = filled.groupBy("name", "last_day").agg(
+    filled = calendar.join(daily, ["box_id", "day"], "left").withColumn("volume", F.coalesce("volume", F.lit(0.0)))
+    x = F.datediff("day", today).cast("double")
+    fit = filled.groupBy("box_id").agg(
         F.regr_slope("volume", x).alias("slope"), F.regr_intercept("volume", x).alias("intercept"), F.avg("volume").alias("mean")
     )
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("step"))
     trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("step"), F.col("mean"))
     return ahead.select(
-        "name",
-        F.date_add("last_day", F.col("step")).alias("day"),
-        F.greatest(trend, F.lit(0.0)).alias("forecast_volume"),
+        "box_id", F.date_add(today, F.col("step")).alias("day"), F.greatest(trend, F.lit(0.0)).alias("forecast_volume")
     )
 
 
-def box_fill_forecast(polls: DataFrame, t: DataFrame, as_of, rate_days: int = 7) -> DataFrame:
+def box_fill_forecast(polls: DataFrame, t: DataFrame, as_of) -> DataFrame:
     """When each box reaches its fill limit: the fill rate is the slope of ``ucohold`` over
     the polls since the box was last emptied (a drop in ``ucohold``), or else the box's
-    deposited volume per hour over the last ``rate_days``.
+    deposited volume per hour since then (since its first poll if it never was emptied).
 
     Skew-safe: each poll's previous reading comes from (box, hour) buckets, the last
     emptying per box is an aggregate, and the slope is a partially aggregated
@@ -103,11 +99,14 @@ def box_fill_forecast(polls: DataFrame, t: DataFrame, as_of, rate_days: int = 7)
         F.max_by("capacity_limit", "ingested_at").alias("capacity_limit"),
         F.max("ingested_at").alias("observed_at"),
     )
-    since = instant(as_utc(as_of) - timedelta(days=rate_days))
+    since = current.groupBy(F.col("box_id").alias("_b")).agg(F.min("ingested_at").alias("_since"))
+    elapsed = (F.unix_micros(instant(as_of)) - F.unix_micros("_since")) / F.lit(HOUR_MICROS)
     deposits = (
-        t.where(F.col("box_id").isNotNull() & (F.col("ta_start_time") >= since))
-        .groupBy(F.col("box_id").alias("_b"))
-        .agg((F.coalesce(F.sum("ta_uco_volume"), F.lit(0.0)) / F.lit(24.0 * rate_days)).alias("deposit_rate"))
+        t.join(since, F.col("box_id") == F.col("_b"))
+        .where((F.col("ta_start_time") >= F.col("_since")) & (F.col("ta_start_time") <= instant(as_of)))
+        .groupBy("_b", "_since")
+        .agg(F.coalesce(F.sum("ta_uco_volume"), F.lit(0.0)).alias("_volume"))
+        .select("_b", F.when(elapsed > 0, F.col("_volume") / elapsed).alias("deposit_rate"))
     )
     joined = fit.join(deposits, F.col("box_id") == F.col("_b"), "left")
     rate = F.when(F.col("poll_rate") > 0, F.col("poll_rate")).otherwise(F.col("deposit_rate"))
@@ -116,7 +115,10 @@ def box_fill_forecast(polls: DataFrame, t: DataFrame, as_of, rate_days: int = 7)
     return joined.select(
         "box_id", "ucohold", "capacity_limit", "observed_at", rate.alias("fill_rate_per_hour"),
         hours_left.alias("hours_to_limit"),
-        (F.col("observed_at") + F.make_dt_interval(secs=hours_left * 3600)).alias("predicted_full_at"),
+        # A nearly flat level may take longer than a timestamp can tell.
+        F.when(
+            hours_left < MOST_HOURS, F.timestamp_micros((F.unix_micros("observed_at") + hours_left * HOUR_MICROS).cast("long"))
+        ).alias("predicted_full_at"),
     )
 
 

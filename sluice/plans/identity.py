@@ -29,7 +29,7 @@ def identity_edges(t: DataFrame, u: DataFrame) -> DataFrame:
     return phones.unionByName(emails).distinct()
 
 
-def identity_clusters(t: DataFrame, u: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def identity_clusters(t: DataFrame, u: DataFrame) -> DataFrame:
     """One row per depositing user: ``cluster_id`` (least user id of its component, binary
     order) and ``size`` (users in the component)."""
     edges = identity_edges(t, u).checkpoint()
@@ -40,7 +40,7 @@ def identity_clusters(t: DataFrame, u: DataFrame, max_rounds: int = 1000) -> Dat
         .withColumn("label", F.col("user_id"))
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    while True:
         per_ident = edges.join(labels, "user_id").groupBy("ident").agg(F.min("label").alias("ident_label"))
         per_user = edges.join(per_ident, "ident").groupBy("user_id").agg(F.min("ident_label").alias("reached"))
         updated = (
@@ -56,7 +56,5 @@ def identity_clusters(t: DataFrame, u: DataFrame, max_rounds: int = 1000) -> Dat
         labels = updated.drop("_moved")
         if moved == 0:
             break
-    else:
-        raise RuntimeError("identity clusters did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("user_id", F.col("label").alias("cluster_id"), "size")

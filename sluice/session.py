@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A repeated key keeps its last value; without this the whole document would be lost.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Settings for scale: adaptive execution re-plans joins from runtime sizes (a join side is

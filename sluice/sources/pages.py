@@ -61,7 +61,7 @@ def land_transaction_pages(pages: DataFrame) -> DataFrame:
 def land_box_pages(pages: DataFrame) -> DataFrame:
     """Records of saved whole-collection box responses: each status-200 attempt whose body
     is a JSON array lands every element; other bodies and failed attempts land nothing."""
-    ok = _ok(pages, "boxes").where(F.ltrim(F.col("body")).startswith("["))
+    ok = _ok(pages, "boxes").where(F.col("body").rlike(r"^\s*\["))
     records = ok.select("fetch_id", "fetched_at", F.explode(F.from_json("body", ARRAY_SCHEMA)).alias("record"))
     return records.select(
         F.to_json(F.col("record")).alias("payload"), F.col("fetched_at").alias("ingested_at"), "fetch_id"

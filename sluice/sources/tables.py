@@ -19,19 +19,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when a scan yields fewer splits than it has cores.
-
-    JSON parsing dominates the staging cost, so a small table stored as one large row
-    group would otherwise be parsed by a single task. Large inputs already come in more
-    splits than cores and are left as they are (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def raw_columns(df: DataFrame) -> DataFrame:
     """Envelope columns, keeping the landing partition column when the table has one so
     arrival lookbacks can prune landing days."""
@@ -41,4 +28,4 @@ def raw_columns(df: DataFrame) -> DataFrame:
 
 def read_raw(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     """A feed's raw envelopes (``payload``, ``ingested_at`` and, for landed tables, ``ingest_date``)."""
-    return spread(raw_columns(read_table(spark, tables_dir, FEED_TABLES[feed])))
+    return raw_columns(read_table(spark, tables_dir, FEED_TABLES[feed]))

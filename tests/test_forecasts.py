@@ -24,14 +24,24 @@ def test_density_scores_flag_outliers(spark):
 
 
 def test_volume_forecast_follows_a_linear_trend(spark):
+    """All days since the first deposit count, and the forecast starts after the run's day."""
     configure(spark)
-    days = [datetime(2026, 1, d, 10) for d in range(1, 29)]
-    e = spark.createDataFrame(
-        [("box", d, float(d.day)) for d in days], "name string, ta_start_time_wib timestamp_ntz, ta_uco_volume double"
+    rows = [("box", datetime(2026, 1, d, 3), float(d)) for d in range(1, 29)] + [("idle", datetime(2026, 1, 1, 3), 28.0)]
+    t = spark.createDataFrame(rows, "box_id string, ta_start_time timestamp, ta_uco_volume double")
+    got = {(r["box_id"], r["day"].day): r["forecast_volume"] for r in forecasts.deposit_volume_forecast(t, "2026-01-28T10:00:00Z").collect()}
+    assert len(got) == 14 and {d for _, d in got} == {29, 30, 31, 1, 2, 3, 4}
+    assert got["box", 29] == pytest.approx(29.0) and got["box", 31] == pytest.approx(31.0)
+    assert 0 <= got["idle", 29] < 1
+
+
+def test_a_nearly_flat_level_has_no_fill_time(spark):
+    configure(spark)
+    polls = spark.createDataFrame(
+        [("b", datetime(2026, 1, 1, h), 10 + h * 1e-13, 100.0) for h in range(3)],
+        "box_id string, ingested_at timestamp, ucohold double, capacity_limit double",
     )
-    got = {r["day"].day: r["forecast_volume"] for r in forecasts.deposit_volume_forecast(e).collect()}
-    assert len(got) == 7
-    assert got[29] == pytest.approx(29.0) and got[31] == pytest.approx(31.0)
+    t = spark.createDataFrame([], "box_id string, ta_start_time timestamp, ta_uco_volume double")
+    assert forecasts.box_fill_forecast(polls, t, "2026-01-01T05:00:00Z").collect()[0]["predicted_full_at"] is None
 
 
 def test_fill_forecast_uses_the_current_cycle(spark):
