@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import time
 from datetime import datetime, timedelta, timezone
+from http.client import HTTPException
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -131,7 +132,7 @@ class FeedReader(DataSourceReader):
                 if status == 200:
                     return _records(body, records_path), datetime.now(timezone.utc)
                 last = f"status {status}"
-            except (OSError, ValueError) as err:
+            except (OSError, ValueError, HTTPException) as err:
                 last = repr(err)
             if attempt < attempts and pause:
                 time.sleep(pause)
