@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluice.functions.time import instant
 
@@ -49,8 +51,10 @@ def partitioned_sink(
     Rows are rebalanced on the day: one shuffle in which adaptive execution splits a busy
     day over several tasks and merges small days, so each task writes few, well-sized
     files and no task receives a whole hot day. Rows are then sorted within each task by
-    the cluster columns, so Parquet statistics let readers skip row groups.
+    the cluster columns, so Parquet statistics let readers skip row groups. The schema is
+    written beside the table, as a table without rows has no file to read it from.
     """
+    df.sparkSession.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.mode(mode).text(f"{path}_schema")
     order = [F.col(partition_column)] + [F.col(c) for c in cluster_by]
     (
         df.withColumn(partition_column, day_of)
@@ -64,5 +68,7 @@ def partitioned_sink(
 
 
 def read_partitioned(spark, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a table written by ``partitioned_sink`` back with its own columns."""
-    return spark.read.parquet(path).select(*columns)
+    """Read a table written by ``partitioned_sink`` back with its own columns, also when it
+    has no row."""
+    schema = StructType.fromJson(json.loads(spark.read.text(f"{path}_schema").first()[0]))
+    return spark.read.schema(schema).parquet(path).select(*columns)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import casts
 from sluice.plans.quality import malformed_payloads
+from sluice.plans.refresh import build_full
 from sluice.plans.staging import stage_transactions, stage_users
 from sluice.session import configure
 from sluice.sources.pages import land_box_pages, land_transaction_pages
@@ -56,3 +57,12 @@ def test_pages_with_repeated_keys_and_leading_newlines_land(spark):
 def test_numbers_end_where_the_text_ends(spark):
     texts = spark.createDataFrame([("1.5\n",), ("1.5",)], "t string")
     assert [r[0] for r in texts.select(casts.to_double(F.col("t"))).collect()] == [None, 1.5]
+
+
+def test_the_first_run_may_have_empty_feeds(spark, tmp_path):
+    configure(spark)
+    raw = spark.createDataFrame([('{"TA_ID": "t"}', AT)], "payload string, ingested_at timestamp")
+    feeds = {"transactions": raw, "boxes": raw.limit(0), "partners": raw.limit(0)}
+    built = build_full(spark, feeds, str(tmp_path / "first"))
+    assert [r["ta_id"] for r in built["enriched_transactions"].collect()] == ["t"]
+    assert built["stage_partners"].count() == 0
