@@ -9,6 +9,7 @@ paths always meet before a space: words are searched once and remembered.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from math import inf
 
@@ -153,7 +154,7 @@ class PieceModel:
 def _worker_model(model: bytes, name: str) -> tuple[PieceModel, SegmentEncoder]:
     def make() -> tuple[PieceModel, SegmentEncoder]:
         pieces = PieceModel(model)
-        return pieces, SegmentEncoder(lambda segments: [pieces.encode_segment(s) for s in segments])
+        return pieces, SegmentEncoder(lambda segments: [array("I", pieces.encode_segment(s)).tobytes() for s in segments])
 
     return per_worker(("pieces", name), make)
 

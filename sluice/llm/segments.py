@@ -3,7 +3,6 @@ their own. Words repeat, so most segments of a batch are encoded already."""
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -12,10 +11,10 @@ from sluice.llm.buffers import distinct_pieces, ragged
 
 
 class SegmentEncoder:
-    """Encodes segments through ``encode``, which takes a list of byte strings, and remembers
-    up to ``most`` of them."""
+    """Encodes segments through ``encode``, which takes a list of byte strings and returns each
+    one's ids as packed unsigned 32-bit integers, and remembers up to ``most`` of them."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], most: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], most: int = 1_000_000):
         self.encode, self.most, self.known = encode, most, {}
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +32,7 @@ class SegmentEncoder:
         if len(self.known) > self.most:
             self.known = {}
         missing = [s for s in segments if s not in self.known]
-        self.known.update(zip(missing, (array("I", ids).tobytes() for ids in self.encode(missing))))
+        self.known.update(zip(missing, self.encode(missing)))
         encoded = [self.known[s] for s in segments]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         starts = np.cumsum(lengths) - lengths

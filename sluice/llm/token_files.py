@@ -22,31 +22,58 @@ from sluice.llm.stored import stored
 from sluice.session import ship_by_value
 
 BLOCK_IDS = 1 << 18
+BLANK = b" \t\n\x0b\x0c\r"
+MAYBE_BLANK = b"\xc2\xe1\xe2\xe3"  # first bytes of white space outside ASCII
 BLOCK_SCHEMA = (
     "part int, first_doc long, doc_ids array<long>, lengths array<long>, lanes int, words binary, "
     "checkpoint_rows array<int>, checkpoint_places array<long>, states binary, crc32 long"
 )
 
 
-def _segment_cuts(data: np.ndarray) -> np.ndarray:
+def _segment_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places before the last white space of a run, where byte-level tokenizers always split.
 
+    White space at the end of a text stays with what is before it.
+
     What may begin a white-space character outside ASCII is left uncut.
     """
     blank = (data == 32) | ((data >= 9) & (data <= 13))
-    open_end = blank | np.isin(data, [0xC2, 0xE1, 0xE2, 0xE3])
+    open_end = blank | np.isin(data, list(MAYBE_BLANK))
+    open_end[offsets[offsets < len(data)]] = True
     return np.flatnonzero(blank[:-1] & ~open_end[1:])
 
 
+def begins_at_cut(segment: bytes) -> bool:
+    """Whether a segment begins as one does after a cut, not only at the start of a text."""
+    return len(segment) > 1 and segment[0] in BLANK and segment[1] not in BLANK and segment[1] not in MAYBE_BLANK
+
+
 def _encoder(tokenizer_json: str) -> SegmentEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
-    return SegmentEncoder(
-        lambda texts: [e.ids for e in tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
-    )
+    # A byte-level vocabulary writes each byte as one character.
+    n_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())], np.int64)
+
+    def encode(segments: list[bytes]) -> list[bytes]:
+        """Segments that begin at a cut are split off wherever they stand, so they are encoded
+        many to a string; the ids' lengths in bytes tell where each one ends."""
+        ordered = sorted(range(len(segments)), key=lambda i: begins_at_cut(segments[i]))
+        alone = sum(not begins_at_cut(s) for s in segments)
+        texts = [segments[i] for i in ordered[:alone]]
+        texts += [b"".join(segments[i] for i in ordered[k : k + 1024]) for k in range(alone, len(ordered), 1024)]
+        encoded = tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded]) if encoded else np.empty(0, np.uint32)
+        ends = np.searchsorted(np.cumsum(n_bytes[ids]), np.cumsum([len(segments[i]) for i in ordered])) + 1
+        packed, found, start = ids.tobytes(), [b""] * len(segments), 0
+        for i, end in zip(ordered, (4 * ends).tolist()):
+            found[i] = packed[start:end]
+            start = end
+        return found
+
+    return SegmentEncoder(encode)
 
 
 def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -60,7 +87,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         encoder = per_worker(("tokenizer", tokenizer_file), lambda: _encoder(shared.value))
         for batch in slices(batches, "text", 8 << 20):
             data, offsets = flat(batch.column("text"))
-            ids, first = encoder(data, offsets, _segment_cuts(data))
+            ids, first = encoder(data, offsets, _segment_cuts(data, offsets))
             ids = np.insert(ids, first[1:], end_id).astype("<u4")
             bounds = (first + np.arange(len(first))) * 4
             packed = pa.LargeBinaryArray.from_buffers(
