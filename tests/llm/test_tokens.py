@@ -60,7 +60,7 @@ def test_pieces_equal_the_library(spark, odd_docs, no_docs):
     name = tokenizer_file("piece_bpe_32k.model")
     with open(name, "rb") as f:
         model = pieces.PieceModel(f.read())
-    encoder = SegmentEncoder(lambda segments: [model.encode_segment(s) for s in segments])
+    encoder = SegmentEncoder(lambda segments: [np.array(model.encode_segment(s), np.uint32).tobytes() for s in segments])
     rng = random.Random(1)
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 90))) for letters in ("ab ", "aA1 .\n", "the ing", "é𝔘  ") for _ in range(100)]
     ids, first = model.encode_batch(encoder, pa.array(texts))
@@ -127,3 +127,21 @@ def test_warc_derivatives(spark):
     about = found["<urn:uuid:1>", "metadata"].record.decode()
     assert "title: A & B" in about and f"source-payload-digest: {warc.digest(page.encode())}" in about
     assert warc.derive(responses.limit(0)).count() == 0
+
+
+def test_new_words_encoded_together_equal_each_text_alone():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from sluice.llm.buffers import flat
+
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    # Made-up texts: white space of all kinds at the ends and in runs, contractions, a special token's name.
+    texts = ["a\n\n", "b  ", " ", "  c 's  it's", "", "　x 　y", "d\t\n e", "<|endoftext|> f\r\n", "é \x85g", "\n", "h"]
+    data, offsets = flat(pa.array(texts))
+    ids, first = token_files._encoder(vocabulary)(data, offsets, token_files._segment_cuts(data, offsets))
+    found = [ids[a:b].tolist() for a, b in zip(first, first[1:])]
+    assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
