@@ -1,7 +1,7 @@
 """Personal data, and the terms that give it away.
 
-Patterns find e-mail and IP addresses, payment cards and phone numbers. Around these
-entities the corpus is searched for terms that disclose them: a term's information about an
+Patterns find e-mail and IP addresses, payment cards and phone numbers. The documents of
+these entities are searched for terms that disclose them: a term's information about an
 entity (how much likelier the entity is where the term stands) is compared with all that is
 to know about it. Terms above one threshold are generalised, above another removed.
 """
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.stored import stored
-from sluice.llm.words import BLANKS
 
 # A match begins where the last one ended or where a run of its characters does; possessive
 # quantifiers keep long runs from being searched again from every character.
@@ -24,11 +23,10 @@ PATTERNS = {
 }
 LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "general": "[TERM]", "removed": ""}
 
-NEAR_CHARS = 80  # a term this close to an entity is in its context
-LEAST_CONTEXTS = 3  # different contexts of one entity that must share a term
+LEAST_CONTEXTS = 3  # different texts with one entity that must share a term
 GENERALISE_AT = 0.9  # shares of an entity's information
 REMOVE_AT = 0.98
-TERM = r"(?<!\p{L})\p{L}{4,40}(?!\p{L})"
+TERM = r"(?<!\p{L})\p{L}{1,40}+(?!\p{L})"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 MOST_BROADCAST_TERMS = 100_000
 
@@ -82,55 +80,66 @@ def base_spans(docs: DataFrame) -> DataFrame:
     return texts.select("doc_id", "text", F.concat(*kept).alias("spans"))
 
 
+def _replaced(spans: str, label: str) -> Column:
+    """``text`` with a label (a SQL expression of the span ``s``) in place of each span.
+
+    Where spans overlap, the first one stands.
+    """
+    return F.expr(
+        f"""aggregate(array_sort({spans}, (a, b) -> CASE WHEN a.start <> b.start THEN a.start - b.start ELSE b.end - a.end END),
+              named_struct('past', 0, 'parts', CAST(array() AS array<string>)),
+              (a, s) -> CASE WHEN s.start < a.past THEN a ELSE named_struct('past', s.end, 'parts',
+                concat(a.parts, array(substring(text, a.past + 1, s.start - a.past), {label}))) END,
+              a -> concat(array_join(a.parts, ''), substring(text, a.past + 1)))"""
+    )
+
+
 def disclosing_terms(found: DataFrame) -> DataFrame:
     """``doc_id``, ``term`` and ``disclosure`` for every document with a term that discloses an
     entity: pointwise mutual information over the entity's own information, 1 if the term only
-    stands where the entity does.
+    stands in documents where the entity does.
 
-    ``found`` are the documents with their base spans. Equal contexts, as copies have them,
-    count once; terms are runs of letters, in lower case.
+    ``found`` are the documents with their base spans. Terms are runs of letters outside these
+    spans, in lower case. Copies of a text are one piece of evidence that a term and an entity
+    belong together.
     """
-    entities = found.where("size(spans) > 0").select("doc_id", "text", F.explode("spans").alias("s"))
-    around = F.expr(
-        f"""concat(regexp_replace(substring(text, greatest(s.start - {NEAR_CHARS}, 0) + 1, least(s.start, {NEAR_CHARS})), '^[^{BLANKS}]*', ''),
-                   ' ', regexp_replace(substring(text, s.end + 1, {NEAR_CHARS}), '[^{BLANKS}]*$', ''))""".replace("\\", "\\\\")
-    )
-    contexts = stored(
-        entities.select("doc_id", F.xxhash64("s.kind", F.lower("s.value")).alias("entity"), F.lower(around).alias("context")).select(
-            "doc_id", "entity", F.xxhash64("context").alias("context"),
-            F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0))).alias("terms"),
+    n_docs = found.count()
+    mentions = stored(
+        found.where("size(spans) > 0").select(
+            "doc_id", F.xxhash64("text").alias("version"),
+            F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))))).alias("entity"),
         ),
-        "contexts",
+        "mentions",
     )
-    near = contexts.select("doc_id", "entity", "context", F.explode("terms").alias("term"))
-    together = (
-        near.groupBy("entity", "term", "context").agg(F.count_distinct("doc_id").alias("n"))
-        .groupBy("entity", "term").agg(F.count("*").alias("n_contexts"), F.sum("n").alias("n_together"))
-        .where(f"n_contexts >= {LEAST_CONTEXTS}")
+    recurring = stored(
+        mentions.groupBy("entity", "version").agg(F.count("*").alias("n"))
+        .groupBy("entity").agg(F.sum("n").alias("n_entity"), F.count("*").alias("n_texts"))
+        .where((F.col("n_texts") >= LEAST_CONTEXTS) & (F.col("n_entity") < n_docs)).select("entity", "n_entity"),
+        "recurring-entities",
     )
-    n_docs = found.count()
-    per_entity = contexts.groupBy("entity").agg(F.count_distinct("doc_id").alias("n_entity"))
-    # Documents that have the term near any entity are some of those that have it at all, so
-    # a term common there is common enough to be left out before the corpus is counted.
-    some = near.groupBy("term").agg(F.count_distinct("doc_id").alias("n_near"))
-    share = lambda n_term: 1 - F.log2(F.greatest(n_term / F.col("n_together"), F.lit(1.0))) / F.log2(F.lit(float(max(n_docs, 2))) / F.col("n_entity"))
-    candidates = stored(
-        together.join(per_entity, "entity").where(F.col("n_entity") < n_docs).join(some, "term").where(share(F.col("n_near")) >= GENERALISE_AT)
-        .select("entity", "term", "n_together", "n_entity"),
-        "candidate-terms",
+    if recurring.isEmpty():
+        return found.limit(0).select("doc_id", F.lit("").alias("term"), F.lit(0.0).alias("disclosure"))
+    outside = F.when(F.size("spans") == 0, F.col("text")).otherwise(_replaced("spans", "' '"))
+    terms = F.explode(F.array_distinct(F.regexp_extract_all(F.lower(outside), F.lit(TERM), F.lit(0)))).alias("term")
+    # One document stands for all copies of its text.
+    texts = (
+        mentions.join(recurring, "entity").groupBy("version", "entity").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .groupBy("doc_id").agg(F.first("copies").alias("copies"), F.collect_list("entity").alias("entities"))
+    )
+    together = (
+        found.join(texts, "doc_id").select("copies", "entities", terms).select("copies", F.explode("entities").alias("entity"), "term")
+        .groupBy("entity", "term").agg(F.sum("copies").alias("n_together"), F.count("*").alias("n_texts"))
+        .where(f"n_texts >= {LEAST_CONTEXTS}")
     )
-    terms = candidates.select("term").distinct()
-    n_terms = terms.count()
-    if n_terms == 0:
-        return candidates.select(F.lit(0).cast("long").alias("doc_id"), "term", F.lit(0.0).alias("disclosure"))
-    words = found.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    holders = stored(words.join(F.broadcast(terms) if n_terms <= MOST_BROADCAST_TERMS else terms, "term", "left_semi"), "term-documents")
-    counts = holders.groupBy("term").agg(F.count("*").alias("n_term"))
-    disclosed = (
-        candidates.join(counts, "term").withColumn("disclosure", share(F.col("n_term"))).where(f"disclosure >= {GENERALISE_AT}")
-        .groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    words = found.select("doc_id", terms)
+    counts = words.groupBy("term").agg(F.count("*").alias("n_term"))
+    share = 1 - F.log2(F.col("n_term") / F.col("n_together")) / F.log2(F.lit(float(n_docs)) / F.col("n_entity"))
+    disclosed = stored(
+        together.join(recurring, "entity").join(counts, "term").withColumn("disclosure", share).where(f"disclosure >= {GENERALISE_AT}")
+        .groupBy("term").agg(F.max("disclosure").alias("disclosure")),
+        "disclosing-terms",
     )
-    return holders.join(disclosed, "term").select("doc_id", "term", "disclosure")
+    return words.join(F.broadcast(disclosed) if disclosed.count() <= MOST_BROADCAST_TERMS else disclosed, "term").select("doc_id", "term", "disclosure")
 
 
 def find(docs: DataFrame) -> DataFrame:
@@ -157,13 +166,6 @@ def sanitise(docs: DataFrame) -> DataFrame:
     """
     spans = find(docs).select(F.col("doc_id").alias("_doc_id"), F.concat("spans", "terms").alias("_spans")).where("size(_spans) > 0")
     label = "element_at(map(" + ", ".join(f"'{k}', '{v}'" for k, v in LABELS.items()) + "), s.kind)"
-    clean = F.expr(
-        f"""aggregate(array_sort(_spans, (a, b) -> CASE WHEN a.start <> b.start THEN a.start - b.start ELSE b.end - a.end END),
-              named_struct('past', 0, 'parts', CAST(array() AS array<string>)),
-              (a, s) -> CASE WHEN s.start < a.past THEN a ELSE named_struct('past', s.end, 'parts',
-                concat(a.parts, array(substring(text, a.past + 1, s.start - a.past), {label}))) END,
-              a -> concat(array_join(a.parts, ''), substring(text, a.past + 1)))"""
-    )
     rows = docs.join(spans, docs.doc_id == spans._doc_id, "left")
-    rows = rows.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)).drop("_doc_id", "_spans")
+    rows = rows.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_replaced("_spans", label))).drop("_doc_id", "_spans")
     return rows.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else rows

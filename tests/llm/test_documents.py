@@ -129,7 +129,7 @@ def test_base_patterns(spark):
 def test_terms_that_disclose_an_entity_go(spark, no_docs):
     """A rare name always beside one address goes; common words beside it stay."""
     near = [(i, f"{'abcdefgh'[i] * 5} the Zanzibarov clinic mail bob@x.org {'hgfedcba'[i] * 6} end") for i in range(8)]
-    far = [(100 + i, f"the clinic mail {'abcdefghij'[i % 10] * 6}") for i in range(200)]
+    far = [(100 + i, f"the clinic mail {'abcdefghij'[i % 10] * 6} end") for i in range(200)]
     docs = spark.createDataFrame(near + far, "doc_id long, text string")
     clean = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
     assert clean[0] == "aaaaa the  clinic mail [EMAIL] hhhhhh end"
@@ -137,6 +137,19 @@ def test_terms_that_disclose_an_entity_go(spark, no_docs):
     assert disclosure.sanitise(no_docs).count() == 0
 
 
+def test_disclosing_terms_may_stand_far_off_and_be_short(spark):
+    """Names, made up as the address is, that stand in all documents of the address and no other."""
+    filler = lambda i: " ".join(f"{'abcdefghij'[(i + k) % 10] * 6}" for k in range(40))
+    named = [(i, f"Zanzibarov and Xi met. {filler(i)} mail bob@x.org") for i in range(10)]
+    copies = [(20 + i, f"Quorumby {filler(0)} mail eve@x.org") for i in range(10)]
+    others = [(100 + i, f"and met mail org x {filler(i)}") for i in range(200)]
+    docs = spark.createDataFrame(named + copies + others, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
+    assert all(clean[i] == f" and  met. {filler(i)} mail [EMAIL]" for i, _ in named)
+    assert all(clean[i] == text.replace("eve@x.org", "[EMAIL]") for i, text in copies)
+    assert all(clean[i] == text for i, text in others)
+
+
 def test_a_long_run_is_searched_once(spark):
     docs = spark.createDataFrame([(1, "1" * 60_000), (2, "a." * 40_000 + "@b.c")], "doc_id long, text string")
     assert [len(r.spans) for r in disclosure.base_spans(docs).orderBy("doc_id").collect()] == [0, 1]
