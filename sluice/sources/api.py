@@ -12,9 +12,8 @@ arrived.
 Options: ``url``, ``mode`` (``paged`` or ``snapshot``), ``windows`` (``start/end`` pairs
 separated by ``,``) or ``start``, ``end`` and ``slices``, ``page_size`` (50),
 ``records_path`` (``result``; empty for a top-level array), ``attempts`` (5),
-``page_pause`` and ``retry_pause`` (seconds), ``token`` (bearer), ``timeout`` (seconds)
-and ``transport``: ``http`` (default) or ``saved`` with ``pages_path``, which replays
-saved responses from a table of past fetches (backfills and tests without a network).
+``page_pause`` and ``retry_pause`` (seconds), ``token`` (bearer) and ``timeout`` (seconds).
+A subclass of ``FeedSource`` can name another ``transport``.
 """
 
 from __future__ import annotations
@@ -56,32 +55,6 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", "replace")
 
 
-class SavedTransport:
-    """Replays saved responses: a request for a window and ``skip`` answers with that
-    request's saved attempts in order, then with an empty page; snapshot requests answer
-    with the saved attempts of each snapshot fetch in turn."""
-
-    def __init__(self, options: dict):
-        import pyarrow.parquet as pq
-
-        feed = options["feed"]
-        rows = pq.read_table(options["pages_path"], filters=[("feed", "=", feed)]).to_pylist()
-        self.answers: dict = {}
-        for r in sorted(rows, key=lambda r: (r["fetch_id"], r["attempt"], r["page_id"])):
-            key = (r["start_date"], r["end_date"], r["skip"])
-            self.answers.setdefault(key, []).append((r["status_code"], r["body"]))
-        self.calls: dict = {}
-
-    def get(self, url: str, params: dict) -> tuple[int, str]:
-        key = (params.get("startDate"), params.get("endDate"), params.get("skip"))
-        n = self.calls.get(key, 0)
-        self.calls[key] = n + 1
-        saved = self.answers.get(key, [])
-        if n < len(saved):
-            return saved[n]
-        return 200, json.dumps({"result": []}) if params else "[]"
-
-
 def _records(body: str, records_path: str | None):
     doc = json.loads(body)
     if not records_path:
@@ -97,8 +70,9 @@ def _records(body: str, records_path: str | None):
 
 
 class FeedReader(DataSourceReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, transport: type = HttpTransport):
         self.options = dict(options)
+        self.transport = transport
 
     def partitions(self):
         o = self.options
@@ -117,11 +91,6 @@ class FeedReader(DataSourceReader):
             Window(bounds[i].strftime(API_TIME), bounds[i + 1].strftime(API_TIME), url) for i in range(slices)
         ]
 
-    def _transport(self):
-        if self.options.get("transport", "http") == "saved":
-            return SavedTransport(self.options)
-        return HttpTransport(self.options)
-
     def _fetch(self, transport, url: str, params: dict, records_path: str | None):
         attempts = int(self.options.get("attempts", "5"))
         pause = float(self.options.get("retry_pause", "2"))
@@ -139,7 +108,7 @@ class FeedReader(DataSourceReader):
         raise RuntimeError(f"giving up on {url} {params} after {attempts} attempts: {last}")
 
     def read(self, partition: Window):
-        transport = self._transport()
+        transport = self.transport(self.options)
         records_path = self.options.get("records_path", "result") or None
         if partition.start is None:
             records, fetched = self._fetch(transport, partition.url, {}, records_path)
@@ -164,6 +133,8 @@ class FeedReader(DataSourceReader):
 class FeedSource(DataSource):
     """The service's REST API as a batch source (see module docstring for options)."""
 
+    transport = HttpTransport
+
     @classmethod
     def name(cls) -> str:
         return "sluice_feed"
@@ -172,11 +143,7 @@ class FeedSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> FeedReader:
-        return FeedReader(self.options)
-
-
-def register(spark) -> None:
-    spark.dataSource.register(FeedSource)
+        return FeedReader(self.options, self.transport)
 
 
 def overlapping_windows(start: datetime, end: datetime, slices: int, overlap: timedelta) -> str:

@@ -18,12 +18,12 @@ FEED_READS = {
 }
 
 
-def read_feed(spark: SparkSession, feed: str, options: dict) -> DataFrame:
+def read_feed(spark: SparkSession, feed: str, options: dict, source: type[api.FeedSource] = api.FeedSource) -> DataFrame:
     """Records of one feed as raw envelopes ``(payload, ingested_at)``; transaction records
     lose their large embedded image before landing."""
-    api.register(spark)
+    spark.dataSource.register(source)
     opts = {**FEED_READS[feed], "feed": feed, **{k: str(v) for k, v in options.items()}}
-    rows = spark.read.format(api.FeedSource.name()).options(**opts).load()
+    rows = spark.read.format(source.name()).options(**opts).load()
     payload = F.col("payload")
     if feed == "transactions":
         payload = drop_object_field(F.parse_json(payload), STRIPPED_PARENT, STRIPPED_FIELD)

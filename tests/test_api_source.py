@@ -1,12 +1,53 @@
 """The API data source: paging, retries and snapshots, against saved responses only."""
 
 import json
+import sys
 
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from sluice.session import configure
 from sluice.sources import api
 from sluice.sources.ingest import read_feed
+from sluice.sources.pages import land_pages
+from sluice.sources.tables import read_table, table_path
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # Python workers cannot import the tests
+
+
+class SavedTransport:
+    """Replays saved responses: a request for a window and ``skip`` answers with that
+    request's saved attempts in order, then with an empty page; snapshot requests answer
+    with the saved attempts of each snapshot fetch in turn."""
+
+    def __init__(self, options: dict):
+        import pyarrow.parquet as pq
+
+        feed = options["feed"]
+        rows = pq.read_table(options["pages_path"], filters=[("feed", "=", feed)]).to_pylist()
+        self.answers: dict = {}
+        for r in sorted(rows, key=lambda r: (r["fetch_id"], r["attempt"], r["page_id"])):
+            key = (r["start_date"], r["end_date"], r["skip"])
+            self.answers.setdefault(key, []).append((r["status_code"], r["body"]))
+        self.calls: dict = {}
+
+    def get(self, url: str, params: dict) -> tuple[int, str]:
+        key = (params.get("startDate"), params.get("endDate"), params.get("skip"))
+        n = self.calls.get(key, 0)
+        self.calls[key] = n + 1
+        saved = self.answers.get(key, [])
+        if n < len(saved):
+            return saved[n]
+        return 200, json.dumps({"result": []}) if params else "[]"
+
+
+class SavedSource(api.FeedSource):
+    transport = SavedTransport
+
+    @classmethod
+    def name(cls) -> str:
+        return "saved_feed"
 
 
 def write_pages(spark, folder, rows):
@@ -33,9 +74,9 @@ def test_paging_stops_at_the_first_empty_page_and_retries(spark, tmp_path):
     ]
     folder = str(tmp_path / "pages")
     write_pages(spark, folder, rows)
-    opts = {"transport": "saved", "pages_path": folder, "windows": f"{w[0]}/{w[1]}", "page_size": 2,
+    opts = {"pages_path": folder, "windows": f"{w[0]}/{w[1]}", "page_size": 2,
             "page_pause": 0, "retry_pause": 0, "url": "https://api.invalid/tx"}
-    got = [json.loads(r["payload"]) for r in read_feed(spark, "transactions", opts).collect()]
+    got = [json.loads(r["payload"]) for r in read_feed(spark, "transactions", opts, SavedSource).collect()]
     assert sorted(r["TA_ID"] for r in got) == [f"T{i}" for i in range(5)]
     assert all("image" not in r["extraData"] and r["extraData"]["density"] == 0.9 for r in got)
 
@@ -46,10 +87,10 @@ def test_exhausted_retries_fail_the_job(spark, tmp_path):
     rows = [(i, 1, "transactions", *w, 0, 2, i, 500, "{}", None) for i in range(1, 6)]
     folder = str(tmp_path / "pages")
     write_pages(spark, folder, rows)
-    opts = {"transport": "saved", "pages_path": folder, "windows": f"{w[0]}/{w[1]}", "page_size": 2,
+    opts = {"pages_path": folder, "windows": f"{w[0]}/{w[1]}", "page_size": 2,
             "page_pause": 0, "retry_pause": 0, "url": "https://api.invalid/tx"}
     with pytest.raises(Exception, match="giving up"):
-        read_feed(spark, "transactions", opts).collect()
+        read_feed(spark, "transactions", opts, SavedSource).collect()
 
 
 def test_snapshots(spark, tmp_path):
@@ -60,9 +101,20 @@ def test_snapshots(spark, tmp_path):
     ]
     folder = str(tmp_path / "pages")
     write_pages(spark, folder, rows)
-    base = {"transport": "saved", "pages_path": folder, "retry_pause": 0}
-    assert read_feed(spark, "boxes", {**base, "url": "u"}).count() == 2
-    assert read_feed(spark, "partners", {**base, "url": "u"}).count() == 1
+    base = {"pages_path": folder, "retry_pause": 0}
+    assert read_feed(spark, "boxes", {**base, "url": "u"}, SavedSource).count() == 2
+    assert read_feed(spark, "partners", {**base, "url": "u"}, SavedSource).count() == 1
+
+
+def test_fetched_transactions_equal_landed_pages(spark, small_dir):
+    configure(spark)
+    pages = read_table(spark, small_dir, "api_pages")
+    windows = pages.where(F.col("feed") == "transactions").select("start_date", "end_date").distinct().collect()
+    opts = {"pages_path": table_path(small_dir, "api_pages"), "windows": ",".join(f"{w[0]}/{w[1]}" for w in windows),
+            "page_pause": 0, "retry_pause": 0, "url": "https://api.invalid/tx"}
+    canon = lambda rows: sorted(json.dumps(json.loads(r["payload"], parse_int=float), sort_keys=True) for r in rows)
+    fetched = canon(read_feed(spark, "transactions", opts, SavedSource).collect())
+    assert fetched and fetched == canon(land_pages(pages)["transactions"].collect())
 
 
 def test_overlapping_windows_cover_the_span():
