@@ -128,15 +128,17 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7) -> tuple
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix with all their columns, once for each turn that takes them.
+    """The documents of the mix with all their columns, once for each turn that takes them,
+    in the order of the slots in which they begin.
 
     Where a source's target ends within a document, the text ends there too.
     """
     _, mixed = mix(docs)
-    taken = mixed.groupBy("doc_id", "turn").agg(F.sum("n_words").alias("_taken")).select(F.col("doc_id").alias("_taken_id"), "_taken")
+    taken = mixed.groupBy("doc_id", "turn").agg(F.sum("n_words").alias("_taken"), F.min("slot").alias("_slot"))
+    taken = taken.select(F.col("doc_id").alias("_taken_id"), "_taken", "_slot")
     words = F.regexp_extract_all("text", F.lit(f"[{BLANKS}]*[^{BLANKS}]+"), F.lit(0))
     cut = F.when(word_count(F.col("text")) <= F.col("_taken"), F.col("text")).otherwise(
         F.array_join(F.slice(words, 1, F.col("_taken").cast("int")), "")
     )
-    rows = docs.join(taken, docs.doc_id == taken._taken_id).withColumn("text", cut).drop("_taken_id", "_taken")
+    rows = docs.join(taken, docs.doc_id == taken._taken_id).withColumn("text", cut).orderBy("_slot", "_taken_id").drop("_taken_id", "_taken", "_slot")
     return rows.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else rows

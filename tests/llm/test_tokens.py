@@ -114,6 +114,16 @@ def test_mix_takes_what_the_targets_ask(odd_docs, no_docs):
     assert [t.count() for t in mixing.mix(no_docs)] == [0, 0]
 
 
+def test_every_stretch_of_the_mix_holds_the_target_shares(spark):
+    rows = [(i, " ".join([f"w{i}"] * mixing.BLOCK_WORDS), "abc"[i // 100]) for i in range(300)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    order = [r.source for r in mixed.collect()]
+    assert len(order) == pytest.approx(450, abs=2)
+    for start in range(0, 450 - 45, 45):
+        stretch = order[start : start + 45]
+        assert [stretch.count(s) for s in "abc"] == [pytest.approx(n, abs=3) for n in (20, 50 / 3, 25 / 3)]
+
+
 def test_warc_derivatives(spark):
     # A made-up response.
     page = "<html><head><title>A &amp; B</title><script>x='</p>'</script></head><body><p>One<b> two</b><p a='>'>é</body>"
