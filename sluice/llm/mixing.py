@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.stored import stored
-from sluice.llm.words import BLANKS, word_count
+from sluice.llm.words import word_count
 
 GOLDEN = 0.6180339887498949
 BLOCK_WORDS = 256
@@ -131,14 +131,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix with all their columns, once for each turn that takes them,
     in the order of the slots in which they begin.
 
-    Where a source's target ends within a document, the text ends there too.
+    Texts stay whole: the document within which a source's target ends is kept or left out,
+    whichever comes nearer to the target.
     """
-    _, mixed = mix(docs)
-    taken = mixed.groupBy("doc_id", "turn").agg(F.sum("n_words").alias("_taken"), F.min("slot").alias("_slot"))
-    taken = taken.select(F.col("doc_id").alias("_taken_id"), "_taken", "_slot")
-    words = F.regexp_extract_all("text", F.lit(f"[{BLANKS}]*[^{BLANKS}]+"), F.lit(0))
-    cut = F.when(word_count(F.col("text")) <= F.col("_taken"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, 1, F.col("_taken").cast("int")), "")
-    )
-    rows = docs.join(taken, docs.doc_id == taken._taken_id).withColumn("text", cut).orderBy("_slot", "_taken_id").drop("_taken_id", "_taken", "_slot")
-    return rows.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else rows
+    sizes, mixed = mix(docs)
+    taken = mixed.groupBy("doc_id", "turn").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("_slot"))
+    whole = taken.join(sizes.select("doc_id", "size"), "doc_id").where("2 * taken >= size").select(F.col("doc_id").alias("_taken_id"), "_slot")
+    return docs.join(whole, docs.doc_id == whole._taken_id).orderBy("_slot", "_taken_id").drop("_taken_id", "_slot")

@@ -99,9 +99,10 @@ def test_targets_stop_at_twice_a_source():
 def test_mix_takes_what_the_targets_ask(odd_docs, no_docs):
     sizes, mixed = mixing.mix(odd_docs, block_words=64)
     sources = {r.doc_id: r.source for r in odd_docs.collect()}
-    taken, by_source, target = defaultdict(int), defaultdict(int), {}
+    taken, turns, by_source, target = defaultdict(int), defaultdict(int), defaultdict(int), {}
     for row in mixed.collect():
         taken[row.doc_id] += row.n_words
+        turns[row.doc_id, row.turn] += row.n_words
         by_source[sources[row.doc_id]] += row.n_words
     for row in sizes.collect():
         assert taken[row.doc_id] <= 2 * row.size
@@ -110,7 +111,10 @@ def test_mix_takes_what_the_targets_ask(odd_docs, no_docs):
     assert sorted(mixed.collect()) == sorted(mixing.mix(odd_docs, block_words=64)[1].collect())
     texts = mixing.mixed_documents(odd_docs)
     assert texts.columns == odd_docs.columns
-    assert sum(len(r.text.split()) for r in texts.collect()) == pytest.approx(sum(taken.values()), abs=20)
+    size = {r.doc_id: r.size for r in sizes.collect()}
+    assert any(n < size[d] for (d, _), n in turns.items())  # a target ends within a document
+    whole = {r.doc_id: r for r in odd_docs.collect()}
+    assert sorted(texts.collect(), key=lambda r: r.doc_id) == [whole[d] for (d, _), n in sorted(turns.items()) if 2 * n >= size[d]]
     assert [t.count() for t in mixing.mix(no_docs)] == [0, 0]
 
 
