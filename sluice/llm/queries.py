@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import disclosure, language, mixing, pieces, quality, repeats, simhash, sketches, token_files
+from sluice.llm import (
+    disclosure,
+    language,
+    mixing,
+    pieces,
+    quality,
+    repeats,
+    secret_scan,
+    simhash,
+    sketches,
+    token_files,
+)
 from sluice.session import work_dir
 
 
@@ -107,3 +118,16 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(joined(F.col("spans")), 256).alias("base_sha256"),
         joined(F.concat("spans", "terms")).alias("spans"),
     )
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold passwords, access keys and other random strings that should stay secret."""
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in secret_scan.KINDS],
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
