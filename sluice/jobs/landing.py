@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluice.jobs.common import fresh_root, prepare
+from sluice.jobs.common import fresh_root, prepare, raw_feeds
+from sluice.plans.compaction import compact_feeds
 from sluice.sources import pages as saved
 from sluice.sources.sinks import append_sink
 from sluice.sources.tables import RAW_SCHEMA, read_table
@@ -42,3 +45,11 @@ def fetch_attempts_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Requests, attempts, failures and landed records per fetch run."""
     prepare(spark)
     return saved.fetch_attempts_report(read_table(spark, tables_dir, "api_pages"))
+
+
+def compact_raw_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct payload of the three raw feeds once, written as new tables."""
+    prepare(spark)
+    tables = compact_feeds(spark, raw_feeds(spark, tables_dir), fresh_root(spark, "compact_raw_feeds"))
+    named = [table.select(F.lit(feed).alias("feed"), "*") for feed, table in tables.items()]
+    return reduce(DataFrame.unionByName, named)

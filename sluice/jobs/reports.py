@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.jobs.common import prepare, raw_feeds, run_time
+from sluice.jobs.common import fresh_root, prepare, raw_feeds, run_time
 from sluice.plans import reports
+from sluice.plans.fill_cycles import fill_cycles, reconciled
 from sluice.plans.reporting import deposits
 from sluice.plans.staging import (
     parse_boxes,
@@ -255,3 +256,12 @@ def approval_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sluice.plans.forecasts import approval_prediction
 
     return approval_prediction(_t(spark, tables_dir))
+
+
+def box_fill_cycles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each box measured between two emptyings against the deposits booked there."""
+    prepare(spark)
+    polls = parse_boxes(read_raw(spark, tables_dir, "boxes")).select("box_id", "ingested_at", "ucohold")
+    path = f"{fresh_root(spark, 'box_fill_cycles')}/cycles"
+    fill_cycles(polls).write.parquet(path)
+    return reconciled(spark.read.parquet(path), _t(spark, tables_dir))

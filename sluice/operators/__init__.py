@@ -5,9 +5,10 @@ from sluice.operators.dedup import latest_by, newest_first
 from sluice.operators.filters import ingest_lookback, recency_filter, require_key
 from sluice.operators.flatten import explode_json_array, flatten_json, join_array_field, parse_documents
 from sluice.operators.history import scd2_snapshot
-from sluice.operators.merge import bounded_upsert, sync_columns, upsert
+from sluice.operators.merge import ambiguous_keys, bounded_upsert, sync_columns, upsert
 
 __all__ = [
+    "ambiguous_keys",
     "bounded_upsert",
     "check_not_null",
     "check_unique",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice.plans.history import box_status_history
 from sluice.plans.refresh import build_full, build_incremental
 from sluice.plans.reports import transaction_key_checks
+from sluice.sources.api import FeedSource
 from sluice.sources.pages import land_pages
 from sluice.sources.sinks import append_sink
 from sluice.sources.tables import RAW_SCHEMA
@@ -27,6 +28,18 @@ def land(spark: SparkSession, pages: DataFrame, root: str) -> dict:
     return counts
 
 
+def landing_run(spark: SparkSession, pages: DataFrame, raw_paths: dict) -> DataFrame:
+    """Append the records of saved responses to the raw tables at ``raw_paths`` (feed -> folder),
+    and report per feed how many rows ``landed`` and how many the table then has.
+
+    Nothing is deduplicated: the same responses land again in a second run.
+    """
+    rows = land_pages(pages)
+    counts = [(feed, append_sink(rows[feed].select("payload", "ingested_at"), path)) for feed, path in raw_paths.items()]
+    report = [(feed, n, spark.read.parquet(raw_paths[feed]).count()) for feed, n in counts]
+    return spark.createDataFrame(report, "feed string, landed bigint, table_rows bigint")
+
+
 def landed(spark: SparkSession, root: str, feed: str, counts: dict) -> DataFrame:
     if counts.get(feed, 0) == 0:
         return spark.createDataFrame([], RAW_SCHEMA)
@@ -88,12 +101,13 @@ def run_live_cycle(
     as_of,
     prior_root: str | None = None,
     slices: int = 8,
+    source: type[FeedSource] = FeedSource,
 ) -> dict:
     """One cycle against the live API: fetch the transaction window after the staged
     cursor (split into ``slices`` overlapping parallel requests) and whole box and partner
     snapshots, append them to the raw tables at ``raw_paths`` (feed -> folder), then build
     as ``run_cycle`` does. ``api_options`` maps each feed to its source options (url,
-    token, ...)."""
+    token, ...), and ``source`` is the data source that fetches them."""
     from datetime import datetime, timedelta
 
     from sluice.functions.time import as_utc
@@ -110,9 +124,9 @@ def run_live_cycle(
         timedelta(minutes=specs.CURSOR_OVERLAP_MINUTES),
     )
     landed = {
-        "transactions": ingest(spark, "transactions", {**api_options["transactions"], "windows": windows}, raw_paths["transactions"]),
-        "boxes": ingest(spark, "boxes", api_options["boxes"], raw_paths["boxes"]),
-        "partners": ingest(spark, "partners", api_options["partners"], raw_paths["partners"]),
+        "transactions": ingest(spark, "transactions", {**api_options["transactions"], "windows": windows}, raw_paths["transactions"], source),
+        "boxes": ingest(spark, "boxes", api_options["boxes"], raw_paths["boxes"], source),
+        "partners": ingest(spark, "partners", api_options["partners"], raw_paths["partners"], source),
     }
     raws = {feed: raw_columns(spark.read.parquet(path)) for feed, path in raw_paths.items()}
     if prior_root is None:

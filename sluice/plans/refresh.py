@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.time import as_utc, instant
-from sluice.operators.merge import bounded_upsert, sync_columns, upsert
+from sluice.operators.merge import ambiguous_keys, bounded_upsert, sync_columns, upsert
 from sluice.plans import specs
 from sluice.plans.reporting import ENRICHED_COLUMNS, enriched_transactions
 from sluice.plans.staging import (
@@ -87,7 +87,7 @@ def as_of_minus(as_of, hours: float):
 def merge_model(name: str, prior: DataFrame, delta: DataFrame, as_of) -> DataFrame:
     """Merge a staged table's delta into its prior state with the table's merge rule."""
     if name in ("stage_transactions", "stage_users"):
-        return bounded_upsert(prior, delta, "ta_id", staging_bound(as_of), fail_on_ambiguous=False)
+        return bounded_upsert(prior, delta, "ta_id", staging_bound(as_of))
     return upsert(prior, delta, "box_id" if name == "stage_boxes" else "_id")
 
 
@@ -99,10 +99,10 @@ def incremental_model(name: str, raws: dict, prior: DataFrame, as_of) -> DataFra
     """
     if name == "stage_transactions":
         delta = stage_transactions(raws["transactions"], as_of)
-        return bounded_upsert(prior, delta, "ta_id", staging_bound(as_of), fail_on_ambiguous=False)
+        return bounded_upsert(prior, delta, "ta_id", staging_bound(as_of))
     if name == "stage_users":
         delta = stage_users(raws["transactions"], as_of)
-        return bounded_upsert(prior, delta, "ta_id", staging_bound(as_of), fail_on_ambiguous=False)
+        return bounded_upsert(prior, delta, "ta_id", staging_bound(as_of))
     if name == "stage_boxes":
         return upsert(prior, stage_boxes(raws["boxes"], as_of), "box_id")
     if name == "stage_partners":
@@ -146,16 +146,32 @@ def reporting_delta(staged: dict, as_of) -> DataFrame:
     )
 
 
-def incremental_reporting(prior: DataFrame, staged: dict, as_of) -> DataFrame:
+def merge_reporting(prior: DataFrame, delta: DataFrame, as_of) -> DataFrame:
     """Next state of the reporting table: the delta merged on ``ta_id`` within the bound.
 
-    The prior state first follows the delta's columns (added ones NULL, removed ones
-    dropped). A bounded row matching two delta rows fails the job.
+    The prior state first follows the delta's columns (added ones NULL, removed ones dropped).
     """
-    delta = reporting_delta(staged, as_of)
     return bounded_upsert(sync_columns(prior, delta), delta, "ta_id", reporting_bound(as_of))
 
 
+def reporting_conflicts(prior: DataFrame, delta: DataFrame, as_of) -> DataFrame:
+    """Transactions whose open reporting rows a merge replaces by several delta rows, as happens
+    to users with more than one partner profile."""
+    return ambiguous_keys(sync_columns(prior, delta), delta, "ta_id", reporting_bound(as_of))
+
+
+def refresh_reporting(spark: SparkSession, prior_root: str, root: str, as_of) -> DataFrame:
+    """Merge the reporting table of ``prior_root`` with what the staged tables under ``root``
+    changed, and write its next state there; the delta and the conflicting keys are written
+    beside it as ``reporting_delta`` and ``reporting_conflicts``."""
+    reporting_delta(read_models(spark, root), as_of).write.parquet(f"{root}/reporting_delta")
+    delta = spark.read.parquet(f"{root}/reporting_delta")
+    prior = read_model(spark, prior_root, REPORTING_TABLE)
+    write_model(merge_reporting(prior, delta, as_of), root, REPORTING_TABLE)
+    reporting_conflicts(prior, delta, as_of).write.parquet(f"{root}/reporting_conflicts")
+    return read_model(spark, root, REPORTING_TABLE)
+
+
 def read_models(spark: SparkSession, root: str, names=STAGING_TABLES) -> dict:
     return {name: read_model(spark, root, name) for name in names}
 
@@ -190,9 +206,7 @@ def build_incremental(spark: SparkSession, raws: dict, prior_root: str, root: st
     prior = read_models(spark, prior_root)
     write_models(incremental_staging(raws, prior, as_of), root)
     staged = read_models(spark, root)
-    prior_gold = read_model(spark, prior_root, REPORTING_TABLE)
-    write_model(incremental_reporting(prior_gold, staged, as_of), root, REPORTING_TABLE)
-    staged[REPORTING_TABLE] = read_model(spark, root, REPORTING_TABLE)
+    staged[REPORTING_TABLE] = refresh_reporting(spark, prior_root, root, as_of)
     return staged
 
 

@@ -30,6 +30,8 @@ def read_feed(spark: SparkSession, feed: str, options: dict, source: type[api.Fe
     return rows.select(payload.alias("payload"), F.col("fetched_at").alias("ingested_at"))
 
 
-def ingest(spark: SparkSession, feed: str, options: dict, raw_path: str) -> int:
+def ingest(
+    spark: SparkSession, feed: str, options: dict, raw_path: str, source: type[api.FeedSource] = api.FeedSource
+) -> int:
     """Append a feed's fetched records to its raw table; returns the rows landed."""
-    return append_sink(read_feed(spark, feed, options), raw_path)
+    return append_sink(read_feed(spark, feed, options, source), raw_path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sluice.operators.checks import key_checks
 from sluice.operators.dedup import latest_by, newest_first
 from sluice.operators.history import scd2_snapshot
-from sluice.operators.merge import bounded_upsert, sync_columns, upsert
+from sluice.operators.merge import ambiguous_keys, bounded_upsert, sync_columns, upsert
 from sluice.session import configure
 
 T0 = datetime(2026, 1, 31)
@@ -60,12 +60,20 @@ def test_bounded_upsert_inserts_again_outside_the_bound(spark):
     assert rows(out, "k", "v") == sorted([("in", "new"), ("out", "old"), ("out", "new"), ("keep", "old"), ("fresh", "new")])
 
 
-def test_bounded_upsert_fails_when_a_row_matches_two_delta_rows(spark):
-    target = spark.createDataFrame([("a", 1)], "k string, v int")
-    delta = spark.createDataFrame([("a", 2), ("a", 3)], "k string, v int")
-    with pytest.raises(Exception, match="several delta rows"):
-        bounded_upsert(target, delta, "k", F.lit(True)).collect()
-    assert len(bounded_upsert(target, delta, "k", F.lit(False)).collect()) == 3
+def test_bounded_upsert_replaces_open_rows_by_groups(spark):
+    target = [("one", 1, True), ("one", 2, True), ("several", 3, True), ("several", 4, True), ("several", 5, False),
+              ("closed", 6, False), ("closed", 7, None), ("kept", 8, True), (None, 9, True)]
+    delta = [("one", 10, True), ("several", 11, True), ("several", 12, True), ("several", 12, True), ("closed", 13, True),
+             ("new", 14, False), ("new", 15, None), (None, 16, True), (None, 16, True)]
+    schema = "k string, v int, open boolean"
+    target, delta = spark.createDataFrame(target, schema), spark.createDataFrame(delta, schema)
+    out = bounded_upsert(target, delta, "k", F.col("open"))
+    expected = [("one", 10), ("one", 10), ("several", 11), ("several", 12), ("several", 12), ("several", 5), ("closed", 6), ("closed", 7),
+                ("closed", 13), ("kept", 8), ("new", 14), ("new", 15), (None, 9), (None, 16), (None, 16)]
+    assert rows(out, "k", "v") == sorted(expected, key=repr)
+    found = ambiguous_keys(target, delta, "k", F.col("open"))
+    assert [tuple(r) for r in found.collect()] == [("several", 2, 3)]
+    assert rows(bounded_upsert(target.limit(0), delta, "k", F.col("open")), "k", "v") == rows(delta, "k", "v")
 
 
 def test_sync_columns_follows_the_delta(spark):
