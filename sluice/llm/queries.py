@@ -19,6 +19,7 @@ from sluice.llm import (
     sketches,
     token_files,
 )
+from sluice.llm.stored import stored
 from sluice.session import work_dir
 
 
@@ -62,8 +63,8 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     """Write every document's token ids (end id 2) to compressed token files and read them back."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = work_dir(spark, "token-files")
-    counts = token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer, end_id=2)
-    read = token_files.read_token_files(spark, path, counts)
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer, end_id=2)
+    read = token_files.read_token_files(spark, path)
     return read.select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
@@ -72,7 +73,9 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: s
 def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, with a digest of the text that they decode to."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = pieces.decode(pieces.encode(_table(spark, tables_dir, "documents"), model), model)
+    # Written first, so that no task encodes and decodes at once.
+    encoded = stored(pieces.encode(_table(spark, tables_dir, "documents"), model), "piece-ids")
+    decoded = pieces.decode(encoded, model)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("text_sha256"))
 
 

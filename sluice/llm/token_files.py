@@ -1,8 +1,8 @@
 """Token ids of a corpus in compressed files that many tasks can decode at once.
 
-A token folder holds Parquet files with one row per block, in ascending order of doc_id. A
-block has whole documents: their ids, coded by ``rans`` with one frequency table for the
-whole folder, their doc_ids and lengths, and how many ids all blocks before it hold.
+A token folder holds ``frequencies``, the counts of all ids, and ``blocks``, a table with one row
+per block. A block has whole documents: their ids, coded by ``rans`` with these frequencies, their
+doc_ids and lengths. Blocks lie in folders whose names rise with doc_id, and in order within them.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from sluice.session import ship_by_value
 BLOCK_IDS = 1 << 18
 BLANK = b" \t\n\x0b\x0c\r"
 MAYBE_BLANK = b"\xc2\xe1\xe2\xe3"  # first bytes of white space outside ASCII
+ROWS_BETWEEN_CHECKPOINTS = 128
 BLOCK_SCHEMA = (
-    "part int, first_doc long, doc_ids array<long>, lengths array<long>, lanes int, words binary, "
+    "slice string, block int, doc_ids array<long>, lengths array<long>, lanes int, words binary, "
     "checkpoint_rows array<int>, checkpoint_places array<long>, states binary, crc32 long"
 )
 
@@ -73,7 +74,7 @@ def _encoder(tokenizer_json: str) -> SegmentEncoder:
             start = end
         return found
 
-    return SegmentEncoder(encode)
+    return SegmentEncoder(encode, most_bytes=224 << 20)
 
 
 def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -130,68 +131,84 @@ def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes(), "<u4"), (offsets - offsets[0]) // 4
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> np.ndarray:
-    """Encode ``docs`` (``doc_id``, ``text``) into a token folder; the frequency table's counts."""
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
+    """Encode ``docs`` (``doc_id``, ``text``) into a token folder; a document given twice is in it twice."""
+    spark = docs.sparkSession
     tokens = stored(token_ids(docs, tokenizer_file, end_id), "token-ids")
     counts = id_counts(tokens)
-    shared = docs.sparkSession.sparkContext.broadcast(counts)  # one number per id of the vocabulary
+    ids = np.arange(len(counts), dtype=np.int64)
+    spark.createDataFrame(pa.table({"id": ids, "n": counts})).coalesce(1).write.parquet(f"{path}/frequencies")
+    shared = spark.sparkContext.broadcast(counts)  # one number per id of the vocabulary
+    names = [field.split()[0] for field in BLOCK_SCHEMA.split(", ")]
+    kinds = [pa.string(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary(),
+             pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, held, size, place = rans.Frequencies(shared.value), [], 0, (None, None)
+        table, held, size, place, n_blocks = rans.Frequencies(shared.value), [], 0, None, 0
 
         def block() -> pa.RecordBatch:
-            coded = rans.encode(np.concatenate([ids for _, ids in held]), table)
+            coded = rans.encode(np.concatenate([ids for _, ids in held]), table, rows_between=ROWS_BETWEEN_CHECKPOINTS)
             row = (
-                place[0], held[0][0], [d for d, _ in held], [len(ids) for _, ids in held], coded.lanes, coded.words,
+                place, n_blocks, [d for d, _ in held], [len(ids) for _, ids in held], coded.lanes, coded.words,
                 coded.rows, coded.places, coded.states, coded.crc32,
             )
-            names = [field.split()[0] for field in BLOCK_SCHEMA.split(", ")]
-            kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary(),
-                     pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row, kinds)], names)
 
         for batch in batches:
             ids, first = _binary(batch.column("ids"))
-            rows = zip(*(batch.column(c).to_pylist() for c in ("part", "split", "doc_id")), first, first[1:])
-            for part, split, doc_id, a, b in rows:
-                if held and (size + b - a > BLOCK_IDS or (part, split) != place):
+            for slice_, doc_id, a, b in zip(*(batch.column(c).to_pylist() for c in ("slice", "doc_id")), first, first[1:]):
+                if held and (size + b - a > BLOCK_IDS or slice_ != place):
                     yield block()
-                    held, size = [], 0
-                place = (part, split)
+                    held, size, n_blocks = [], 0, n_blocks + 1
+                place = slice_
                 held.append((doc_id, ids[a:b]))
                 size += b - a
         if held:
             yield block()
 
-    # Each stored file is one part in order. A block never spans two splits of a file, as the
-    # task that reads one need not read the next.
-    placed = tokens.select("part", F.input_file_block_start().alias("split"), "doc_id", "ids")
-    placed.mapInArrow(run, BLOCK_SCHEMA).write.option("compression", "none").parquet(path)
-    return counts
+    # Each stored file is one part in order. A slice is what one task reads of a file: a block
+    # never spans two of them, as the task that reads one need not read the next.
+    slice_ = F.format_string("%06d-%012d", "part", F.input_file_block_start())
+    coded = tokens.select(slice_.alias("slice"), "doc_id", "ids").mapInArrow(run, BLOCK_SCHEMA)
+    coded.write.option("compression", "none").partitionBy("slice").parquet(f"{path}/blocks")
+
+
+def _frequencies(spark: SparkSession, path: str) -> np.ndarray:
+    """The counts of all ids, one for each id of the vocabulary."""
+    rows = spark.read.schema("id long, n long").parquet(f"{path}/frequencies").orderBy("id").toPandas()
+    return rows["n"].to_numpy(np.int64)
+
+
+def _blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The blocks with ``start``, the number of ids in all blocks before each."""
+    # The schema names the columns also where no document, and so no folder, was written.
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
+    sizes = blocks.select("slice", "block", F.expr("aggregate(lengths, 0L, (a, n) -> a + n)").alias("n"))
+    slices_ = sizes.groupBy("slice").agg(F.sum("n").alias("n"))  # as many rows as tasks wrote
+    before_slice = slices_.select("slice", (F.sum("n").over(Window.orderBy("slice")) - F.col("n")).alias("before_slice"))
+    within = sizes.withColumn("before", F.sum("n").over(Window.partitionBy("slice").orderBy("block")) - F.col("n"))
+    starts = within.join(before_slice, "slice").select(
+        "slice", "block", (F.col("before") + F.col("before_slice")).alias("start"), "n"
+    )
+    return blocks.join(starts, ["slice", "block"])
+
+
+def _coded(row: dict) -> rans.Block:
+    return rans.Block(
+        sum(row["lengths"]), row["lanes"], row["words"], row["checkpoint_rows"], row["checkpoint_places"], row["states"], row["crc32"]
+    )
 
 
-def read_token_files(spark: SparkSession, path: str, counts: np.ndarray) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``."""
     ship_by_value()
-    shared = spark.sparkContext.broadcast(counts)
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    sizes = blocks.select("part", "first_doc", F.expr("aggregate(lengths, 0L, (a, n) -> a + n)").alias("n"))
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))  # as many rows as the files' parts
-    before_part = parts.select(
-        "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before_part")
-    )
-    within = sizes.withColumn("before", F.sum("n").over(Window.partitionBy("part").orderBy("first_doc")) - F.col("n"))
-    starts = within.join(before_part, "part").select("part", "first_doc", (F.col("before") + F.col("before_part")).alias("start"))
+    shared = spark.sparkContext.broadcast(_frequencies(spark, path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = rans.Frequencies(shared.value)
         for batch in batches:
             for row in batch.to_pylist():
-                coded = rans.Block(
-                    sum(row["lengths"]), row["lanes"], row["words"], row["checkpoint_rows"], row["checkpoint_places"],
-                    row["states"], row["crc32"],
-                )
-                ids = rans.decode(coded, table).astype("<u4")
+                ids = rans.decode(_coded(row), table).astype("<u4")
                 ends = np.cumsum(row["lengths"])
                 firsts = ends - row["lengths"]
                 yield pa.RecordBatch.from_arrays(
@@ -203,4 +220,28 @@ def read_token_files(spark: SparkSession, path: str, counts: np.ndarray) -> Data
                     ["doc_id", "start", "ids"],
                 )
 
-    return blocks.join(starts, ["part", "first_doc"]).mapInArrow(run, "doc_id long, start long, ids binary")
+    return _blocks(spark, path).mapInArrow(run, "doc_id long, start long, ids binary")
+
+
+def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
+    """The ids from place ``start`` up to ``end`` of the whole folder, as rows of ``start`` and ``ids``.
+
+    Only blocks that hold some of them are read, each from the last checkpoint before them.
+    """
+    ship_by_value()
+    shared = spark.sparkContext.broadcast(_frequencies(spark, path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = rans.Frequencies(shared.value)
+        for batch in batches:
+            for row in batch.to_pylist():
+                first = max(start - row["start"], 0)
+                checkpoint = max(i for i, r in enumerate(row["checkpoint_rows"]) if r * row["lanes"] <= first)
+                skipped = row["checkpoint_rows"][checkpoint] * row["lanes"]
+                ids = rans.decode(_coded(row), table, checkpoint)[first - skipped : end - row["start"] - skipped]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["start"] + first]), pa.array([ids.astype("<u4").tobytes()], pa.binary())], ["start", "ids"]
+                )
+
+    wanted = _blocks(spark, path).where((F.col("start") < end) & (F.col("start") + F.col("n") > start))
+    return wanted.mapInArrow(run, "start long, ids binary")

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from llm.conftest import texts_by_id
+from pyspark.sql import functions as F
 
 from sluice.llm import language, mixing, pieces, rans, token_files, warc
 from sluice.llm.segments import SegmentEncoder
@@ -44,16 +45,25 @@ def test_token_files(spark, odd_docs, no_docs):
     tokenizer = Tokenizer.from_file(name)
     tokenizer.encode_special_tokens = True
     path = work_dir(spark, "token-test")
-    counts = token_files.write_token_files(odd_docs, path, name, end_id=2)
-    found = {r.doc_id: (r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in token_files.read_token_files(spark, path, counts).collect()}
-    start = 0
+    # Every document is given twice, also the long ones.
+    token_files.write_token_files(odd_docs.union(odd_docs), path, name, end_id=2)
+    found = {(r.doc_id, r.start): np.frombuffer(r.ids, "<u4").tolist() for r in token_files.read_token_files(spark, path).collect()}
+    stream = []
     for doc_id, text in sorted(texts_by_id().items()):
         ids = tokenizer.encode(text, add_special_tokens=False).ids + [2]
-        assert found[doc_id] == (start, ids)
-        start += len(ids)
+        for _ in range(2):
+            assert found.pop((doc_id, len(stream))) == ids
+            stream += ids
+    assert not found
+    files = sorted(r.file for r in spark.read.parquet(f"{path}/blocks").select(F.input_file_name().alias("file")).distinct().collect())
+    firsts = [spark.read.parquet(f).select(F.min(F.array_min("doc_ids"))).first()[0] for f in files]
+    assert firsts == sorted(firsts)
+    for start, end in ((0, 1), (5, 40), (len(stream) - 9_000, len(stream) - 8_000), (3, len(stream) + 10)):
+        rows = sorted(token_files.read_token_range(spark, path, start, end).collect())
+        assert [i for r in rows for i in np.frombuffer(r.ids, "<u4").tolist()] == stream[start:end]
     path = work_dir(spark, "token-test")
-    counts = token_files.write_token_files(no_docs, path, name, end_id=2)
-    assert token_files.read_token_files(spark, path, counts).count() == 0
+    token_files.write_token_files(no_docs, path, name, end_id=2)
+    assert token_files.read_token_files(spark, path).count() == 0
 
 
 def test_pieces_equal_the_library(spark, odd_docs, no_docs):
