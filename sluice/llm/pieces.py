@@ -3,8 +3,9 @@
 For a pair-merging model the best path through a text is the one whose neighbouring pieces
 would never have merged otherwise; each place in the text has at most one such piece ending
 there. The search keeps only a window of these pieces, and commits ids as soon as all paths
-that survive lead through one boundary. No piece holds a space after another character, so
-paths always meet before a space: words are searched once and remembered.
+that survive lead through one boundary. Characters that stand side by side in no piece always
+have a boundary between them, such as a letter and the space after it. Texts are cut there, and
+each part is searched once and remembered.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from sluice.llm.segments import SegmentEncoder
 from sluice.session import ship_by_value
 
 SPACE = "▁"
+MOST_PAIRS = 300_000  # remembered pairs of neighbouring pieces
 
 
 class PieceModel:
@@ -46,10 +48,21 @@ class PieceModel:
         self.bytes = [self.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, self.ids))
         self.halves: dict[str, tuple[str, str] | None] = {}
-        # Whether each beginning of a piece is itself a piece that merging can make.
-        self.beginnings = {piece[:n]: False for piece in self.ids for n in range(1, len(piece))}
-        self.beginnings |= {piece: len(piece) == 1 or self._last_merge(piece) is not None for piece in self.ids}
-        self.stable: dict[tuple[str, str], bool] = {}
+        # The pieces letter by letter; where merging can make one, it stands under the empty text.
+        self.letters: dict = {}
+        for piece in self.ids:
+            node = self.letters
+            for letter in piece:
+                node = node.setdefault(letter, {})
+            if len(piece) == 1 or self._last_merge(piece) is not None:
+                node[""] = piece
+        self.stable: dict[str, dict[str, bool]] = {}
+        self.n_stable = 0
+        # Which bytes follow one another in some piece.
+        self.together = np.zeros((256, 256), bool)
+        for piece in self.ids:
+            spelled = np.frombuffer(piece.replace(SPACE, " ").encode(), np.uint8)
+            self.together[spelled[:-1], spelled[1:]] = True
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two parts that merge last into a piece; None if merging never makes the piece."""
@@ -81,10 +94,12 @@ class PieceModel:
             else:
                 b, due, also_equal = self._last_merge(b)[0], score_b, True
 
-    def _fits(self, pair: tuple[str, str]) -> bool:
-        if len(self.stable) > 1_000_000:
+    def _fits(self, left: str, right: str) -> bool:
+        if self.n_stable > MOST_PAIRS:
             self.stable.clear()
-        self.stable[pair] = fits = not pair[0] or self._stay_apart(*pair)
+            self.n_stable = 0
+        self.n_stable += 1
+        fits = self.stable.setdefault(left, {})[right] = not left or self._stay_apart(left, right)
         return fits
 
     def _committed(self, ends: dict[int, str], start: int, end: int) -> list[int]:
@@ -98,29 +113,27 @@ class PieceModel:
     def search(self, text: str) -> Iterator[list[int]]:
         """Ids of a text (spaces written as U+2581), in the parts in which they are settled."""
         ends, settled, furthest, n = {0: ""}, 0, 0, len(text)
-        longest, beginnings, stable = self.longest, self.beginnings, self.stable
+        longest, letters, stable, none = self.longest, self.letters, self.stable, {}
         for at in range(n):
             last = ends.get(at)
             if last is None:
                 continue
-            if at == furthest:
-                meeting = at
-            elif at - settled > 4 * longest:
-                meeting = self._meeting(ends, at)
-            else:
-                meeting = settled
-            if meeting > settled:
-                yield self._committed(ends, settled, meeting)
-                settled = meeting
-                ends = {end: piece for end, piece in ends.items() if end >= settled}
-            for end in range(at + 1, min(at + longest, n) + 1):
-                piece = text[at:end]
-                makes_piece = beginnings.get(piece)
-                if makes_piece is None:
+            if at - settled > 4 * longest:
+                meeting = at if at == furthest else self._meeting(ends, at)
+                if meeting > settled:
+                    yield self._committed(ends, settled, meeting)
+                    settled = meeting
+                    ends = {end: piece for end, piece in ends.items() if end >= settled}
+            fitting, node, end = stable.get(last, none), letters, at
+            for letter in text[at : at + longest]:
+                node = node.get(letter)
+                if node is None:
                     break
-                if makes_piece and end not in ends:
-                    fits = stable.get((last, piece))
-                    if fits or fits is None and self._fits((last, piece)):
+                end += 1
+                if end not in ends and "" in node:
+                    piece = node[""]
+                    fits = fitting.get(piece)
+                    if fits or fits is None and self._fits(last, piece):
                         ends[end] = piece
                         if end > furthest:
                             furthest = end
@@ -147,11 +160,11 @@ class PieceModel:
         if self.prefix:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())))
         data, offsets = flat(texts)
-        space = data == 32
-        return encoder(data, offsets, np.flatnonzero(space[1:] & ~space[:-1]) + 1)
+        begins = (data[1:] & 0xC0) != 0x80
+        return encoder(data, offsets, np.flatnonzero(~self.together[data[:-1], data[1:]] & begins) + 1)
 
 
-def _worker_model(model: bytes, name: str) -> tuple[PieceModel, SegmentEncoder]:
+def _worker_encoder(model: bytes, name: str) -> tuple[PieceModel, SegmentEncoder]:
     def make() -> tuple[PieceModel, SegmentEncoder]:
         pieces = PieceModel(model)
         return pieces, SegmentEncoder(lambda segments: [array("I", pieces.encode_segment(s)).tobytes() for s in segments])
@@ -169,8 +182,8 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary, under 1 MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, encoder = _worker_model(shared.value, model_file)
-        for batch in slices(batches, "text", 8 << 20):
+        pieces, encoder = _worker_encoder(shared.value, model_file)
+        for batch in slices(batches, "text"):
             ids, first = pieces.encode_batch(encoder, batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
@@ -185,9 +198,11 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
         shared = encoded.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, _ = _worker_model(shared.value, model_file)
-        for batch in batches:
-            texts = pieces.processor.decode(pc.fill_null(batch.column("ids"), []).to_pylist(), num_threads=1)
+        from sentencepiece import SentencePieceProcessor
+
+        processor = per_worker(("piece decoder", model_file), lambda: SentencePieceProcessor(model_proto=shared.value))
+        for batch in slices(batches, "ids", 1 << 20):
+            texts = processor.decode(pc.fill_null(batch.column("ids"), []).to_pylist(), num_threads=1)
             columns = [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"])
 
