@@ -26,7 +26,7 @@ LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]"
 LEAST_CONTEXTS = 3  # different texts with one entity that must share a term
 GENERALISE_AT = 0.9  # shares of an entity's information
 REMOVE_AT = 0.98
-TERM = r"(?<!\p{L})\p{L}{1,40}+(?!\p{L})"
+TERM = r"(?<!\p{L})\p{L}++(?!\p{L})"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 MOST_BROADCAST_TERMS = 100_000
 
@@ -143,7 +143,8 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
 
 
 def find(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``spans`` of personal data and ``terms``, the spans of disclosing terms."""
+    """``doc_id``, ``version`` (a hash of the text), ``spans`` of personal data and ``terms``, the spans
+    of disclosing terms, for every row."""
     found = stored(base_spans(docs), "entities")
     disclosed = disclosing_terms(found)
     choice = lambda kind, condition: F.array_join(F.collect_set(F.when(condition, F.col("term"))), "|").alias(kind)
@@ -155,17 +156,25 @@ def find(docs: DataFrame) -> DataFrame:
         for kind in ("general", "removed")
     ]
     none = F.array().cast(SPAN)
-    terms = found.join(by_doc, "doc_id").select("doc_id", F.concat(*[F.coalesce(p, none) for p in places]).alias("terms"))
-    return found.select("doc_id", "spans").join(terms, "doc_id", "left").withColumn("terms", F.coalesce("terms", none))
+    version = F.xxhash64("text").alias("version")  # tells texts with the same id apart
+    # One row for all repeats of a document.
+    terms = (
+        found.join(by_doc, "doc_id").select("doc_id", version, F.concat(*[F.coalesce(p, none) for p in places]).alias("terms"))
+        .dropDuplicates(["doc_id", "version"])
+    )
+    spans = found.select("doc_id", version, "spans")
+    return spans.join(terms, ["doc_id", "version"], "left").withColumn("terms", F.coalesce("terms", none))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """The documents with personal data and disclosing terms replaced by their kind's label.
 
-    Where spans overlap, the first one stands. Other columns stay as they are.
+    Where spans overlap, the first one stands. Other columns stay as they are, and so do repeated rows.
     """
-    spans = find(docs).select(F.col("doc_id").alias("_doc_id"), F.concat("spans", "terms").alias("_spans")).where("size(_spans) > 0")
+    spans = find(docs).where("size(spans) + size(terms) > 0").dropDuplicates(["doc_id", "version"]).select(
+        F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version"), F.concat("spans", "terms").alias("_spans")
+    )
     label = "element_at(map(" + ", ".join(f"'{k}', '{v}'" for k, v in LABELS.items()) + "), s.kind)"
-    rows = docs.join(spans, docs.doc_id == spans._doc_id, "left")
-    rows = rows.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_replaced("_spans", label))).drop("_doc_id", "_spans")
+    rows = docs.join(spans, (docs.doc_id == spans._doc_id) & (F.xxhash64(docs.text) == spans._version), "left")
+    rows = rows.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_replaced("_spans", label))).drop("_doc_id", "_version", "_spans")
     return rows.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else rows

@@ -35,12 +35,13 @@ class LanguageModel:
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all n-grams of a batch, one row per size, and each text's first character.
 
-    Letters are lower-cased; texts are joined by a space on either side, and anything but a
-    letter counts as a space.
+    Letters are lower-cased, and anything but a letter counts as a space. So many spaces stand
+    between texts that no n-gram has letters of two of them.
     """
+    gap = " " * (max(SIZES) - 1)
     lowered = pc.utf8_lower(pc.fill_null(texts, ""))
-    lengths = pc.utf8_length(lowered).to_numpy(zero_copy_only=False).astype(np.int64) + 1
-    joined = " ".join(lowered.to_pylist()) + " "
+    lengths = pc.utf8_length(lowered).to_numpy(zero_copy_only=False).astype(np.int64) + len(gap)
+    joined = gap.join(lowered.to_pylist()) + gap
     code = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     code = np.where((code < 65) | ((code > 90) & (code < 97)) | ((code > 122) & (code < 170)), np.uint32(32), code)
     rows, seen = [], np.zeros(len(code), np.uint32)

@@ -87,12 +87,15 @@ def schedule(plan: DataFrame, goals: list[Target], block_words: int) -> DataFram
 def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Two tables: ``sizes`` (``doc_id``, ``size``, ``source_size``, ``target``) with a row per
     document, and the mix itself: ``slot``, ``doc_id``, ``turn`` (0, and 1 where the source
-    is gone through again), ``first_word`` and ``n_words``, to be read by slot.
+    is gone through again), ``first_word``, ``n_words`` and ``opens`` (whether the source begins
+    with it), to be read by slot.
 
-    A null text has no words and takes no part. No document is taken more than twice.
+    A null text has no words and takes no part. No document is taken more than twice; one given
+    several times counts once, with its longest text.
     """
     sized = stored(
-        docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size")),
+        docs.select(F.col("doc_id").cast("long"), F.struct(word_count(F.col("text")).alias("size"), F.col("source").cast("string")).alias("of"))
+        .groupBy("doc_id").agg(F.max("of").alias("of")).select("doc_id", "of.source", "of.size"),
         "sizes",
     )
     totals = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}  # a row per source
@@ -117,13 +120,13 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7) -> tuple
     )
     cut = blocks.select(
         "source_no", "block", "doc_id", "turn",
-        (F.greatest("start", F.col("block") * block_words) - F.col("start")).alias("first_word"),
+        (F.col("start") == 0).alias("opens"), (F.greatest("start", F.col("block") * block_words) - F.col("start")).alias("first_word"),
         (F.least("end", (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)).alias("n_words"),
     )
     mixed = cut.join(schedule(sizes, goals, block_words), ["source_no", "block"])
     return (
         sizes.select("doc_id", "size", "source_size", "target"),
-        mixed.select("slot", "doc_id", "turn", "first_word", "n_words"),
+        mixed.select("slot", "doc_id", "turn", "first_word", "n_words", "opens"),
     )
 
 
@@ -132,9 +135,12 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     in the order of the slots in which they begin.
 
     Texts stay whole: the document within which a source's target ends is kept or left out,
-    whichever comes nearer to the target.
+    whichever comes nearer to the target, but no source is left without a document. A document
+    given several times counts once, and comes as often as it was given for each turn.
     """
     sizes, mixed = mix(docs)
-    taken = mixed.groupBy("doc_id", "turn").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("_slot"))
-    whole = taken.join(sizes.select("doc_id", "size"), "doc_id").where("2 * taken >= size").select(F.col("doc_id").alias("_taken_id"), "_slot")
+    taken = mixed.groupBy("doc_id", "turn").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("_slot"), F.max("opens").alias("opens"))
+    whole = taken.join(sizes.select("doc_id", "size"), "doc_id").where("opens OR 2 * taken >= size").select(
+        F.col("doc_id").alias("_taken_id"), "_slot"
+    )
     return docs.join(whole, docs.doc_id == whole._taken_id).orderBy("_slot", "_taken_id").drop("_taken_id", "_slot")

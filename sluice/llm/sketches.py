@@ -19,16 +19,20 @@ FRACTION_BITS = 2  # hashes whose first bits are zero are kept: one in four
 def sketch(words: str) -> Column:
     """The sketch of a column of word arrays: kept hashes in order, each once.
 
-    A text with fewer words than a shingle is one shingle; one without words has none.
+    A text with fewer words than a shingle is one shingle; one without words has none. Where no
+    hash is low enough to be kept, as in most very short texts, the least one is.
     """
     taken = ", ".join(f"{words}[i + {j}]" for j in range(SHINGLE_WORDS))
-    kept = f"shiftrightunsigned(h, {64 - FRACTION_BITS}) = 0"
-    return F.expr(
-        f"""sort_array(array_distinct(filter(
-              CASE WHEN size({words}) >= {SHINGLE_WORDS}
+    hashes = f"""CASE WHEN size({words}) >= {SHINGLE_WORDS}
                    THEN transform(sequence(0, size({words}) - {SHINGLE_WORDS}), i -> xxhash64({taken}))
                    WHEN size({words}) > 0 THEN array(xxhash64(array_join({words}, ' ')))
-                   ELSE array() END, h -> {kept})))"""
+                   ELSE array() END"""
+    kept = f"filter(a, h -> shiftrightunsigned(h, {64 - FRACTION_BITS}) = 0)"
+    # An array of one element gives the hashes a name, so that they are computed once.
+    chosen = f"transform(array({hashes}), a -> named_struct('kept', {kept}, 'least', array_min(a)))"
+    return F.expr(
+        f"""transform({chosen}, s -> CASE WHEN size(s.kept) > 0 OR s.least IS NULL
+              THEN sort_array(array_distinct(s.kept)) ELSE array(s.least) END)[0]"""
     )
 
 

@@ -150,6 +150,19 @@ def test_disclosing_terms_may_stand_far_off_and_be_short(spark):
     assert all(clean[i] == text for i, text in others)
 
 
+def test_repeated_documents_stay_as_often_as_given(spark):
+    rows = [(1, "write to a@b.org"), (1, "write to a@b.org"), (1, "other text 10.0.0.1"), (2, "nothing"), (2, "nothing")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = sorted((r.doc_id, r.text) for r in disclosure.sanitise(docs).collect())
+    assert clean == [(1, "other text [IP]"), *[(1, "write to [EMAIL]")] * 2, *[(2, "nothing")] * 2]
+
+
+def test_short_texts_have_a_fingerprint_of_their_own(spark):
+    words = spark.createDataFrame([([f"word{i}"],) for i in range(40)] + [([],)], "w array<string>")
+    found = [tuple(r[0]) for r in words.select(sketches.sketch("w")).collect()]
+    assert len(set(found)) == 41 and found[-1] == () and all(len(f) == 1 for f in found[:-1])
+
+
 def test_a_long_run_is_searched_once(spark):
     docs = spark.createDataFrame([(1, "1" * 60_000), (2, "a." * 40_000 + "@b.c")], "doc_id long, text string")
     assert [len(r.spans) for r in disclosure.base_spans(docs).orderBy("doc_id").collect()] == [0, 1]

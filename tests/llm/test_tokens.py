@@ -101,6 +101,24 @@ def test_language_accuracy_on_held_out_texts(spark, odd_docs, no_docs):
     assert {r.lang_pred for r in language.predict(odd_docs, language.train(no_docs)).collect()} == {"und"}
 
 
+def test_a_text_is_judged_alike_alone_and_beside_others():
+    texts = pa.array(["abc def", "xyz", "", "é b"])
+    together, first = language._grams(texts)
+    for i, (a, b) in enumerate(zip(first, first[1:])):
+        alone, _ = language._grams(texts[i : i + 1])
+        assert (together[:, a:b] == alone).all()
+
+
+def test_no_source_vanishes_and_repeats_stay(spark):
+    # Made-up sources: one has a single document, much longer than its share.
+    rows = [(1, "w " * 3_000, "b")] + [(i, "v " * 50, "a") for i in range(10, 20)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = defaultdict(int)
+    for row in mixing.mixed_documents(docs).collect():
+        taken[row.doc_id] += 1
+    assert taken[1] >= 1 and all(taken[i] % 2 == 0 and taken[i] <= 4 for i in range(10, 20))
+
+
 def test_targets_stop_at_twice_a_source():
     goals = {t.source: t.target for t in mixing.targets({"b": 1000, "a": 100, None: 400})}
     assert goals == {"a": 200.0, "b": pytest.approx(2050 * 2 / 3), None: pytest.approx(2050 / 3)}
@@ -110,9 +128,11 @@ def test_mix_takes_what_the_targets_ask(odd_docs, no_docs):
     sizes, mixed = mixing.mix(odd_docs, block_words=64)
     sources = {r.doc_id: r.source for r in odd_docs.collect()}
     taken, turns, by_source, target = defaultdict(int), defaultdict(int), defaultdict(int), {}
+    opening = set()
     for row in mixed.collect():
         taken[row.doc_id] += row.n_words
         turns[row.doc_id, row.turn] += row.n_words
+        opening |= {(row.doc_id, row.turn)} if row.opens else set()
         by_source[sources[row.doc_id]] += row.n_words
     for row in sizes.collect():
         assert taken[row.doc_id] <= 2 * row.size
@@ -124,7 +144,7 @@ def test_mix_takes_what_the_targets_ask(odd_docs, no_docs):
     size = {r.doc_id: r.size for r in sizes.collect()}
     assert any(n < size[d] for (d, _), n in turns.items())  # a target ends within a document
     whole = {r.doc_id: r for r in odd_docs.collect()}
-    assert sorted(texts.collect(), key=lambda r: r.doc_id) == [whole[d] for (d, _), n in sorted(turns.items()) if 2 * n >= size[d]]
+    assert sorted(texts.collect(), key=lambda r: r.doc_id) == [whole[d] for (d, t), n in sorted(turns.items()) if 2 * n >= size[d] or (d, t) in opening]
     assert [t.count() for t in mixing.mix(no_docs)] == [0, 0]
 
 
