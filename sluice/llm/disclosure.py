@@ -145,7 +145,7 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
 def find(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``version`` (a hash of the text), ``spans`` of personal data and ``terms``, the spans
     of disclosing terms, for every row."""
-    found = stored(base_spans(docs), "entities")
+    found = stored(base_spans(docs), "entities", "zstd")
     disclosed = disclosing_terms(found)
     choice = lambda kind, condition: F.array_join(F.collect_set(F.when(condition, F.col("term"))), "|").alias(kind)
     by_doc = disclosed.groupBy("doc_id").agg(

@@ -94,7 +94,7 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 7) -> tuple
     several times counts once, with its longest text.
     """
     sized = stored(
-        docs.select(F.col("doc_id").cast("long"), F.struct(word_count(F.col("text")).alias("size"), F.col("source").cast("string")).alias("of"))
+        docs.select(F.col("doc_id").cast("long"), F.struct(word_count(F.col("text")).alias("size"), F.col("source").cast("string").alias("source")).alias("of"))
         .groupBy("doc_id").agg(F.max("of").alias("of")).select("doc_id", "of.source", "of.size"),
         "sizes",
     )

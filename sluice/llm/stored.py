@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from sluice.session import work_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once and read it back."""
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+    """Write a table once and read it back. Tables with whole texts are much smaller as ``zstd``."""
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
