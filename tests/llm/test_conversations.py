@@ -101,7 +101,7 @@ def cheapest(roles: str, faults: str) -> tuple[int, str]:
                 if faults[i] not in "bd":
                     extra = 3 * (faults[i] == "t")
                     options += [(extra, "K", follows[last, roles[i]])] if (last, roles[i]) in follows else []
-                    options += [(extra + 3, "R", follows[last, r])for r in "ua" if (last, r) in follows]
+                    options += [(extra + 3, "R", follows[last, r]) for r in "ua" if (last, r) in follows]
                 for more, edit, after in options:
                     key = i + 1, after
                     ways[key] = min(ways.get(key, (1 << 40, "")), (cost + more, audit + edit))
