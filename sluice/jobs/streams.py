@@ -15,7 +15,7 @@ from sluice.plans import specs
 from sluice.plans.reporting import ENRICHED_COLUMNS
 from sluice.plans.staging import TRANSACTION_COLUMNS, stage_boxes
 from sluice.sources.tables import FEED_TABLES, read_raw
-from sluice.streaming import latest
+from sluice.streaming import daily, latest
 from sluice.streaming.refresh import read_refreshed, refresh_batch, status_history_batch
 from sluice.streaming.sources import raw_stream
 from sluice.streaming.tables import read_current, read_version
@@ -84,10 +84,9 @@ def stream_daily_box_volume_job(spark: SparkSession, tables_dir: str) -> DataFra
     root = fresh_root(spark, "stream_daily_box_volume")
     stage_boxes(read_raw(spark, tables_dir, "boxes")).write.parquet(f"{root}/boxes")
     boxes = spark.read.parquet(f"{root}/boxes")
-    state = latest.latest_transactions(_feed_stream(spark, tables_dir, "transactions"))
-    handler = latest.revise_daily(spark, f"{root}/state", f"{root}/daily", boxes, state.schema)
-    _run(latest.start(state, f"{root}/checkpoint", handler))
-    return latest.current_daily(spark, f"{root}/daily")
+    changes = daily.contribution_changes(_feed_stream(spark, tables_dir, "transactions"))
+    _run(latest.start(changes, f"{root}/checkpoint", daily.to_daily_changes(f"{root}/daily")))
+    return daily.current_daily(spark, f"{root}/daily", boxes)
 
 
 def stream_status_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,9 @@ _BOX = {
     "box_id": "_box_key", "name": "name", "city": "box_city", "region": "region",
     "group_name": "group_name", "postcode": "box_postcode", "model": "box_model",
 }
+# What the reporting table takes from a box and from a partner.
+REPORTED_BOX_COLUMNS = [c for c in _BOX if c != "box_id"]
+REPORTED_PARTNER_COLUMNS = ["partner_type_volume_partner", "partner_account", "contact_legal_name"]
 
 
 def _side(df: DataFrame, mapping: dict) -> DataFrame:

@@ -18,11 +18,14 @@ REQUIRED_CONF = {
 # Settings for scale: adaptive execution re-plans joins from runtime sizes (a join side is
 # broadcast only when its measured shuffle output is under the threshold), coalesces small
 # shuffle partitions and splits skewed ones (a box or user may hold a large share of rows).
+# Streams keep their keyed state in RocksDB, on disk, as it outgrows an executor's memory.
 SCALE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -9,14 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.functions.time import local_datetime
 from sluice.plans.staging import parse_boxes, parse_transactions
-from sluice.streaming.tables import read_current, write_changes
+from sluice.streaming.tables import write_changes
 
 HOUR_MICROS = 3_600_000_000
 
@@ -91,82 +89,3 @@ def leak_alerts(raw: DataFrame) -> DataFrame:
         F.max("ingested_at").alias("last_seen"),
         F.max(F.struct("ingested_at", "status")).getField("status").alias("status"),
     )
-
-
-def contributions(t: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Per transaction, the (box name, local day) it counts for and its measures."""
-    b = boxes.where(F.col("box_id").isNotNull()).select(F.col("box_id").alias("_box"), "name")
-    return t.join(b, F.col("box_id") == F.col("_box"), "left").select(
-        "ta_id",
-        "name",
-        F.to_date(local_datetime(F.col("ta_start_time"))).alias("day"),
-        "ta_uco_volume",
-        "ta_uco_weight",
-        "amount",
-        "uco_approved",
-    )
-
-
-def daily_totals(c: DataFrame) -> DataFrame:
-    return c.groupBy("name", "day").agg(
-        F.count("ta_id").alias("deposits"),
-        F.sum("ta_uco_volume").alias("uco_volume"),
-        F.sum("ta_uco_weight").alias("uco_weight"),
-        F.sum("amount").alias("amount"),
-        F.count(F.when(F.col("uco_approved"), F.lit(1))).alias("approved"),
-    )
-
-
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("name", T.StringType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("deposits", T.LongType()),
-        T.StructField("uco_volume", T.DoubleType()),
-        T.StructField("uco_weight", T.DoubleType()),
-        T.StructField("amount", T.DoubleType()),
-        T.StructField("approved", T.LongType()),
-        T.StructField("removed", T.BooleanType()),
-    ]
-)
-
-
-def revise_daily(spark: SparkSession, state_path: str, daily_path: str, boxes: DataFrame, state_schema: T.StructType):
-    """Micro-batch handler: write the batch's latest transactions, then recompute only the
-    (box, day) totals that a changed transaction left or entered; a total left empty is
-    written as removed."""
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        changed_keys = batch.select("ta_id")
-        before = read_current(spark, state_path, ["ta_id"], state_schema, before=batch_id)
-        old = contributions(before.join(changed_keys, "ta_id", "left_semi"), boxes)
-        new = contributions(batch, boxes)
-        touched = old.select("name", "day").unionByName(new.select("name", "day")).distinct()
-        write_changes(batch, batch_id, state_path)
-        current = read_current(spark, state_path, ["ta_id"], state_schema)
-        cur = contributions(current, boxes)
-        in_touched = cur.join(
-            touched.select(F.col("name").alias("_n"), F.col("day").alias("_d")),
-            F.col("name").eqNullSafe(F.col("_n")) & F.col("day").eqNullSafe(F.col("_d")),
-            "left_semi",
-        )
-        totals = daily_totals(in_touched).withColumn("removed", F.lit(False))
-        gone = touched.join(
-            totals.select(F.col("name").alias("_n"), F.col("day").alias("_d")),
-            F.col("name").eqNullSafe(F.col("_n")) & F.col("day").eqNullSafe(F.col("_d")),
-            "left_anti",
-        )
-        tombstones = gone.select(
-            "name", "day", *[F.lit(None).cast(f.dataType).alias(f.name) for f in DAILY_SCHEMA.fields[2:-1]],
-            F.lit(True).alias("removed"),
-        )
-        write_changes(totals.unionByName(tombstones), batch_id, daily_path)
-        batch.unpersist()
-
-    return on_batch
-
-
-def current_daily(spark: SparkSession, daily_path: str) -> DataFrame:
-    rows = read_current(spark, daily_path, ["name", "day"], DAILY_SCHEMA)
-    return rows.where(~F.col("removed")).drop("removed")

@@ -10,6 +10,8 @@ re-enriched, and a transaction's rows are those of the newest batch that wrote i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,12 @@ from sluice.operators.dedup import latest_by, newest_first
 from sluice.operators.merge import upsert
 from sluice.plans import specs
 from sluice.plans.history import box_status_history
-from sluice.plans.reporting import ENRICHED_COLUMNS, enriched_transactions
+from sluice.plans.reporting import (
+    ENRICHED_COLUMNS,
+    REPORTED_BOX_COLUMNS,
+    REPORTED_PARTNER_COLUMNS,
+    enriched_transactions,
+)
 from sluice.plans.staging import (
     TRANSACTION_COLUMNS,
     parse_boxes,
@@ -60,13 +67,25 @@ def _latest_rows(prior: DataFrame | None, rows: DataFrame, key: str, order) -> D
     return latest_by(both, key, order)
 
 
+def changed_keys(prior: DataFrame | None, current: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``_k``: the keys whose rows differ in ``columns`` between two versions of a small table.
+
+    A key may have several rows; one that is new, gone or repeated differently counts as a change.
+    """
+    now = current.select(key, *columns)
+    before = now.limit(0) if prior is None else prior.select(key, *columns)
+    changed = now.exceptAll(before).unionByName(before.exceptAll(now))
+    return changed.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+
+
 def refresh_batch(spark: SparkSession, root: str):
     """Full lane handler for a micro-batch of all three feeds (tagged by ``feed``).
 
     The staged tables after every batch equal the full builds over all rows seen so far:
     rows are merged with latest-by semantics, so an older delivery processed later never
     replaces a newer row. Staged boxes and partners keep their arrival time internally
-    for that choice.
+    for that choice. Most polls repeat a box's attributes; only boxes and partners that changed
+    in a column of the reporting table have their transactions enriched again.
     """
     paths = {n: f"{root}/{n}" for n in ("transactions", "users", "boxes", "partners", "reporting")}
     schemas: dict = {}
@@ -103,8 +122,8 @@ def refresh_batch(spark: SparkSession, root: str):
         u_all = read_current(spark, paths["users"], ["ta_id"], schemas["users"])
         boxes = (read_version(spark, paths["boxes"]) or b_next).drop("ingested_at")
         partners = (read_version(spark, paths["partners"]) or p_next).drop("ingested_at")
-        box_keys = parse_boxes(box_raw).select(F.col("box_id").alias("_k")).where(F.col("_k").isNotNull())
-        vp_keys = parse_partners(vp_raw).select(F.col("user__id").alias("_k")).where(F.col("_k").isNotNull())
+        box_keys = changed_keys(b_prior, boxes, "box_id", REPORTED_BOX_COLUMNS)
+        vp_keys = changed_keys(p_prior, partners, "user__id", REPORTED_PARTNER_COLUMNS)
         touched = (
             t_changed.select("ta_id")
             .unionByName(u_changed.select("ta_id"))

@@ -36,6 +36,12 @@ def write_changes(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
+def read_changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Every row of a changelog, for logs whose rows are differences that add up."""
+    log = _read(spark, path)
+    return spark.createDataFrame([], schema) if log is None else log.drop("batch_id")
+
+
 def read_current(
     spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType, before: int | None = None
 ) -> DataFrame:

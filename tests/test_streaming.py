@@ -1,6 +1,7 @@
 """Streams over raw rows split into files, with a stop, a restart and a replayed batch:
 the final state equals the batch build over all rows."""
 
+import json
 import os
 import tempfile
 
@@ -9,15 +10,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import diff, rows_of
+from sluice.operators.merge import upsert
 from sluice.plans import reports, specs
+from sluice.plans.history import box_status_history
 from sluice.plans.reporting import ENRICHED_COLUMNS, deposits, enriched_transactions
 from sluice.plans.staging import TRANSACTION_COLUMNS, stage_boxes, stage_partners, stage_transactions, stage_users
 from sluice.session import configure
 from sluice.sources.tables import read_raw
-from sluice.streaming import latest
-from sluice.streaming.refresh import read_refreshed, refresh_batch
+from sluice.streaming import daily, latest
+from sluice.streaming.refresh import read_refreshed, refresh_batch, status_history_batch
 from sluice.streaming.sources import raw_stream
-from sluice.streaming.tables import read_current
+from sluice.streaming.tables import read_current, read_version
 
 
 def split_files(spark, df, folder, parts):
@@ -68,19 +71,48 @@ def test_latest_transactions_survive_restart_and_replay(spark, small_dir, odd_di
     assert diff(rows_of(got), rows_of(want)) == ([], [])
 
 
-def test_daily_box_volume_stream_moves_contributions(spark, small_dir, scratch):
+def test_daily_box_volume_stream_moves_contributions(spark, small_dir, odd_dir, scratch):
     configure(spark)
-    raw = read_raw(spark, small_dir, "transactions")
-    src = f"{scratch}/src"
-    split_files(spark, raw, src, 4)
-    boxes = stage_boxes(read_raw(spark, small_dir, "boxes")).cache()
-    s = latest.latest_transactions(raw_stream(spark, src, max_files_per_trigger=1))
-    run(latest.start(s, f"{scratch}/ck", latest.revise_daily(spark, f"{scratch}/state", f"{scratch}/daily", boxes, s.schema)))
-    got = latest.current_daily(spark, f"{scratch}/daily")
-    e = deposits(stage_transactions(raw), stage_users(raw), boxes, stage_partners(read_raw(spark, small_dir, "partners")))
-    want = reports.daily_box_volume(e)
-    cols = ["name", "day", "deposits", "uco_volume", "uco_weight", "amount", "approved"]
-    assert diff(rows_of(got, cols), rows_of(want, cols)) == ([], [])
+    for folder in (small_dir, odd_dir):
+        raw = read_raw(spark, folder, "transactions")
+        root = f"{scratch}/{os.path.basename(folder)}"
+        src, ck = f"{root}/src", f"{root}/ck"
+        first, second = raw.randomSplit([0.5, 0.5], seed=3)
+        boxes = stage_boxes(read_raw(spark, folder, "boxes")).cache()
+
+        def go():
+            changes = daily.contribution_changes(raw_stream(spark, src, max_files_per_trigger=1))
+            run(latest.start(changes, ck, daily.to_daily_changes(f"{root}/daily")))
+
+        split_files(spark, first, src, 2)
+        go()
+        split_files(spark, second, src, 2)
+        go()
+        drop_last_commit(ck)
+        go()
+        got = daily.current_daily(spark, f"{root}/daily", boxes)
+        e = deposits(stage_transactions(raw), stage_users(raw), boxes, stage_partners(read_raw(spark, folder, "partners")))
+        want = reports.daily_box_volume(e)
+        cols = ["name", "day", "deposits", "uco_volume", "uco_weight", "amount", "approved"]
+        assert diff(rows_of(got, cols), rows_of(want, cols)) == ([], [])
+
+
+def test_daily_volume_follows_a_moved_transaction(spark, scratch):
+    configure(spark)
+    # Made-up transaction: corrected from a huge volume to a small one, then moved to the next day.
+    payload = lambda volume, day, version: json.dumps(
+        {"TA_ID": "T1", "TA_Start_Time": f"2026-01-{day}T03:00:00.000Z", "TA_UCO_Volume": volume, "updatedAt": f"2026-01-05T0{version}:00:00.000Z"}
+    )
+    versions = [payload(1e15, "01", 1), payload(0.1, "01", 2), payload(0.1, "02", 3), payload(7.0, "01", 2)]
+    boxes = spark.createDataFrame([], "box_id string, name string")
+    seen = []
+    for i, text in enumerate(versions):
+        rows = spark.createDataFrame([(text,)], "payload string").selectExpr("payload", f"timestamp'2026-01-06 0{i}:00:00' AS ingested_at")
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        changes = daily.contribution_changes(raw_stream(spark, f"{scratch}/src"))
+        run(latest.start(changes, f"{scratch}/ck", daily.to_daily_changes(f"{scratch}/daily")))
+        seen.append([(r.day.day, r.deposits, r.uco_volume, r.amount) for r in daily.current_daily(spark, f"{scratch}/daily", boxes).collect()])
+    assert seen == [[(1, 1, 1e15, None)], [(1, 1, 0.1, None)], [(2, 1, 0.1, None)], [(2, 1, 0.1, None)]]
 
 
 def test_refresh_stream_equals_full_build(spark, small_dir, scratch):
@@ -102,6 +134,54 @@ def test_refresh_stream_equals_full_build(spark, small_dir, scratch):
     assert diff(rows_of(got["enriched_transactions"], ENRICHED_COLUMNS), rows_of(want, ENRICHED_COLUMNS)) == ([], [])
 
 
+def test_unchanged_polls_write_no_reporting_rows(spark, small_dir, scratch):
+    configure(spark)
+    feeds = {f: read_raw(spark, small_dir, f).withColumn("feed", F.lit(f)) for f in ("transactions", "boxes", "partners")}
+    handler = refresh_batch(spark, scratch)
+    handler(feeds["transactions"].unionByName(feeds["boxes"]).unionByName(feeds["partners"]), 0)
+
+    newest = stage_boxes(feeds["boxes"]).where("name IS NOT NULL").join(stage_transactions(feeds["transactions"]).select("box_id"), "box_id", "left_semi")
+    box = newest.orderBy("box_id").first()
+    # Made-up polls an hour later: the same name and address, then a new name.
+    poll = {"id": box.box_id, "name": box.name, "updatedAt": "2030-01-01T00:00:00.000Z"}
+    again = feeds["boxes"].withColumn("ingested_at", F.expr("ingested_at + INTERVAL 1 HOUR"))
+    handler(again, 1)
+    written = lambda n: spark.read.parquet(f"{scratch}/reporting").where(F.col("batch_id") == n)
+    assert written(1).count() == 0
+    renamed = spark.createDataFrame([(json.dumps({**poll, "name": "Moved"}),)], "payload string")
+    handler(renamed.selectExpr("payload", "timestamp'2030-01-01 00:00:00' AS ingested_at", "'boxes' AS feed"), 2)
+    moved = stage_transactions(feeds["transactions"]).where(F.col("box_id") == box.box_id).select("ta_id").distinct()
+    assert {r.name for r in written(2).collect()} == {"Moved"}
+    assert written(2).select("ta_id").distinct().count() == moved.count()
+
+
+def test_status_history_stream_survives_restart_and_replay(spark, small_dir, scratch):
+    configure(spark)
+    polls = read_raw(spark, small_dir, "boxes")
+    days = [r.day for r in polls.select(F.to_date("ingested_at").alias("day")).distinct().orderBy("day").collect()]
+    parts = [polls.where(F.to_date("ingested_at").between(days[i], days[min(i + len(days) // 4, len(days) - 1)]))
+             for i in range(0, len(days), len(days) // 4 + 1)]
+
+    def go():
+        stream = raw_stream(spark, f"{scratch}/src", max_files_per_trigger=1)
+        run(latest.start(stream, f"{scratch}/ck", status_history_batch(spark, f"{scratch}/out"), output_mode="append"))
+
+    boxes = history = None
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        go()
+        delta = stage_boxes(part)
+        boxes = spark.createDataFrame((delta if boxes is None else upsert(boxes, delta, "box_id")).collect(), delta.schema)
+        as_of = part.agg(F.max("ingested_at")).first()[0]
+        after = box_status_history(boxes, as_of, history)
+        history = spark.createDataFrame(after.collect(), after.schema)
+    drop_last_commit(f"{scratch}/ck")
+    go()
+    got = read_version(spark, f"{scratch}/out/box_status_history")
+    assert len(parts) > 2 and got.count() > boxes.count()
+    assert diff(rows_of(got, history.columns), rows_of(history)) == ([], [])
+
+
 def test_live_report_streams_equal_batch(spark, small_dir, odd_dir, scratch):
     from collections import defaultdict
 
