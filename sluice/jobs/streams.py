@@ -15,7 +15,7 @@ from sluice.plans import specs
 from sluice.plans.reporting import ENRICHED_COLUMNS
 from sluice.plans.staging import TRANSACTION_COLUMNS, stage_boxes
 from sluice.sources.tables import FEED_TABLES, read_raw
-from sluice.streaming import daily, latest
+from sluice.streaming import daily, landing, latest
 from sluice.streaming.refresh import read_refreshed, refresh_batch, status_history_batch
 from sluice.streaming.sources import raw_stream
 from sluice.streaming.tables import read_current, read_version
@@ -108,3 +108,12 @@ def stream_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         feeds = s if feeds is None else feeds.unionByName(s)
     _run(latest.start(feeds, f"{root}/checkpoint", refresh_batch(spark, root), output_mode="append"))
     return read_refreshed(spark, root)["enriched_transactions"].select(*ENRICHED_COLUMNS)
+
+
+def stream_transaction_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of paged transaction responses, landed in request order while responses stream in."""
+    prepare(spark)
+    root = fresh_root(spark, "stream_transaction_landing")
+    responses = landing.page_stream(spark, tables_dir, "api_pages.parquet")
+    _run(latest.start(responses, f"{root}/checkpoint", landing.land_in_order(spark, root), output_mode="append"))
+    return landing.landed_records(spark, root)

@@ -36,10 +36,13 @@ def write_changes(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def read_changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Every row of a changelog, for logs whose rows are differences that add up."""
+def read_changes(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Every row of a changelog, optionally of the batches before ``before``, for logs whose rows
+    all count."""
     log = _read(spark, path)
-    return spark.createDataFrame([], schema) if log is None else log.drop("batch_id")
+    if log is None:
+        return spark.createDataFrame([], schema)
+    return (log if before is None else log.where(F.col("batch_id") < before)).drop("batch_id")
 
 
 def read_current(
