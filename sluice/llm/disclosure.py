@@ -29,6 +29,30 @@ REMOVE_AT = 0.98
 TERM = r"(?<!\p{L})\p{L}++(?!\p{L})"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 MOST_BROADCAST_TERMS = 100_000
+BLOCK = 64
+
+
+def _scanned(items: str, step: str, emitted: str, emitted_type: str) -> str:
+    """SQL: ``emitted`` for each item ``s``, where ``a.at`` is a number that starts at 0 and becomes
+    ``step`` after each item.
+
+    Each step copies what it has gathered, so items are taken in blocks, after a first pass that
+    finds the number each block starts with; texts with very many items stay quick.
+    """
+    starts = f"""aggregate(blocks, named_struct('at', 0, 'starts', CAST(array() AS array<int>)),
+          (done, block) -> named_struct(
+            'at', aggregate(block, named_struct('at', done.at), (a, s) -> named_struct('at', {step}), a -> a.at),
+            'starts', concat(done.starts, array(done.at))),
+          done -> done.starts)"""
+    return f"""transform(array({items}), every -> transform(array({_blocks("every")}), blocks -> transform(array({starts}), starts ->
+          flatten(transform(blocks, (block, i) -> aggregate(block,
+            named_struct('at', starts[i], 'new', CAST(array() AS array<{emitted_type}>)),
+            (a, s) -> named_struct('at', {step}, 'new', concat(a.new, array({emitted}))),
+            a -> a.new))))[0])[0])[0]"""
+
+
+def _blocks(items: str) -> str:
+    return f"transform(sequence(0, size({items}) div {BLOCK}), b -> slice({items}, b * {BLOCK} + 1, {BLOCK}))"
 
 
 def matches(text: str, pattern: str, kind: str) -> Column:
@@ -36,17 +60,12 @@ def matches(text: str, pattern: str, kind: str) -> Column:
 
     The text between the matches gives their places.
     """
-    return F.expr(
-        f"""aggregate(
-              transform(regexp_extract_all({text}, {pattern}, 0), v -> v),
-              named_struct('at', char_length(split({text}, {pattern}, 2)[0]), 'i', 1, 'gaps', split({text}, {pattern}, -1),
-                           'found', CAST(array() AS {SPAN})),
-              (a, v) -> named_struct(
-                'at', a.at + char_length(v) + char_length(a.gaps[a.i]), 'i', a.i + 1, 'gaps', a.gaps,
-                'found', concat(a.found, array(named_struct(
-                  'kind', '{kind}', 'start', a.at, 'end', a.at + char_length(v), 'value', v)))),
-              a -> a.found)"""
-    )
+    # The text after the last match has no match beside it.
+    pairs = f"""zip_with(regexp_extract_all({text}, {pattern}, 0), split({text}, {pattern}, -1),
+                  (v, gap) -> named_struct('value', v, 'gap', char_length(gap), 'long', char_length(v)))"""
+    span = f"named_struct('kind', '{kind}', 'start', a.at + s.gap, 'end', a.at + s.gap + s.long, 'value', s.value)"
+    spans = _scanned(f"filter({pairs}, p -> p.value IS NOT NULL)", "a.at + s.gap + s.long", span, SPAN[len("array<"):-1])
+    return F.expr(spans)
 
 
 def _luhn(digits: str) -> str:
@@ -85,12 +104,17 @@ def _replaced(spans: str, label: str) -> Column:
 
     Where spans overlap, the first one stands.
     """
+    ordered = f"array_sort({spans}, (a, b) -> CASE WHEN a.start <> b.start THEN a.start - b.start ELSE b.end - a.end END)"
+    part = f"named_struct('from', a.at, 'to', s.start, 'end', s.end, 'label', {label})"
+    parts = _scanned(ordered, "IF(s.start < a.at, a.at, s.end)", part, "struct<from:int,to:int,end:int,label:string>")
+    # A place in a text is found by counting from its front, so each block of parts is cut out first.
+    cut = "substring(text, block[0].from + 1, block[size(block) - 1].to - block[0].from)"
+    joined = f"""transform(array({cut}), near -> array_join(transform(block, p ->
+                   concat(substring(near, p.from - block[0].from + 1, p.to - p.from), p.label)), ''))[0]"""
     return F.expr(
-        f"""aggregate(array_sort({spans}, (a, b) -> CASE WHEN a.start <> b.start THEN a.start - b.start ELSE b.end - a.end END),
-              named_struct('past', 0, 'parts', CAST(array() AS array<string>)),
-              (a, s) -> CASE WHEN s.start < a.past THEN a ELSE named_struct('past', s.end, 'parts',
-                concat(a.parts, array(substring(text, a.past + 1, s.start - a.past), {label}))) END,
-              a -> concat(array_join(a.parts, ''), substring(text, a.past + 1)))"""
+        f"""transform(array(filter({parts}, p -> p.to >= p.from)), standing -> concat(
+              array_join(transform(filter({_blocks("standing")}, block -> size(block) > 0), block -> {joined}), ''),
+              substring(text, coalesce(array_max(transform(standing, p -> p.end)), 0) + 1)))[0]"""
     )
 
 

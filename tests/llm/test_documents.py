@@ -172,3 +172,15 @@ def test_a_long_run_is_searched_once(spark):
 def test_rows_keep_their_columns(odd_docs, operator):
     rows = quality.passing(odd_docs, "base-1") if operator else simhash.keep_first(odd_docs)
     assert rows.columns == odd_docs.columns and rows.count() > 0
+
+
+def test_text_with_very_many_addresses(spark):
+    # Made-up addresses, more than one text could hold if time grew with their square.
+    words = [f"é10.0.{i % 256}.{i // 256}" for i in range(30_000)]
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    spans = disclosure.base_spans(docs).first().spans
+    at = 0
+    for word, span in zip(words, spans, strict=True):
+        assert (span.start, span.end, span.value) == (at + 1, at + len(word), word[1:])
+        at += len(word) + 1
+    assert disclosure.sanitise(docs).first().text == " ".join(["é[IP]"] * len(words))
