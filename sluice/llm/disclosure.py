@@ -145,10 +145,12 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
         return found.limit(0).select("doc_id", F.lit("").alias("term"), F.lit(0.0).alias("disclosure"))
     outside = F.when(F.size("spans") == 0, F.col("text")).otherwise(_replaced("spans", "' '"))
     terms = F.explode(F.array_distinct(F.regexp_extract_all(F.lower(outside), F.lit(TERM), F.lit(0)))).alias("term")
-    # One document stands for all copies of its text.
-    texts = (
+    # One document stands for all copies of its text. Written first, so that Spark knows the size
+    # and moves the texts only where this table is too large to broadcast.
+    texts = stored(
         mentions.join(recurring, "entity").groupBy("version", "entity").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        .groupBy("doc_id").agg(F.first("copies").alias("copies"), F.collect_list("entity").alias("entities"))
+        .groupBy("doc_id").agg(F.first("copies").alias("copies"), F.collect_list("entity").alias("entities")),
+        "entity-texts",
     )
     together = (
         found.join(texts, "doc_id").select("copies", "entities", terms).select("copies", F.explode("entities").alias("entity"), "term")
@@ -172,8 +174,11 @@ def find(docs: DataFrame) -> DataFrame:
     found = stored(base_spans(docs), "entities", "zstd")
     disclosed = disclosing_terms(found)
     choice = lambda kind, condition: F.array_join(F.collect_set(F.when(condition, F.col("term"))), "|").alias(kind)
-    by_doc = disclosed.groupBy("doc_id").agg(
-        choice("general", F.col("disclosure") < REMOVE_AT), choice("removed", F.col("disclosure") >= REMOVE_AT)
+    by_doc = stored(  # as above: texts stay where they are while few of them have such terms
+        disclosed.groupBy("doc_id").agg(
+            choice("general", F.col("disclosure") < REMOVE_AT), choice("removed", F.col("disclosure") >= REMOVE_AT)
+        ),
+        "documents-with-terms",
     )
     places = [
         F.when(F.col(kind) != "", matches("text", rf"concat('(?iu)(?<!\\p{{L}})(?:', {kind}, ')(?!\\p{{L}})')", kind))
