@@ -7,6 +7,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ BREAK = re.compile(
     re.I,
 )
 TAG = re.compile(r"""<[/!?a-z](?:[^>"']++|"[^"]*"|'[^']*')*+>|<[/!?a-z][^>]*>""", re.I)
+CHUNK = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
 COLUMNS = "source_id string, record_type string, record_id string, target_uri string, block_digest string, record binary"
@@ -46,6 +48,42 @@ def split_http(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(k.strip(), v.strip()) for k, found, v in (line.partition(":") for line in lines) if found], body
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """A chunked body in one piece, as far as it was received. A body without chunks stays as it
+    is: many archives join them but keep the header."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        end = size.end() + int(size[1], 16)
+        if not b"\r\n".startswith(body[end : end + 2]):
+            break
+        parts.append(body[size.end() : end])
+        at = end + 2
+        if end == size.end():
+            break
+    return b"".join(parts) if parts else body
+
+
+def inflated(body: bytes) -> bytes:
+    """What a gzip or deflate body holds, as far as it can be read; another body as it is."""
+    parts, rest = [], body
+    while len(rest) > 1:
+        stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        try:
+            for start in range(0, len(rest), 1 << 16):
+                parts.append(stream.decompress(rest[start : start + (1 << 16)]))
+        except zlib.error:
+            break
+        rest = stream.unused_data
+    if parts:
+        return b"".join(parts)
+    bare = zlib.decompressobj(-zlib.MAX_WBITS)  # some servers leave out the header of deflate
+    try:
+        page = bare.decompress(body)
+    except zlib.error:
+        return body
+    return page if bare.eof else body
+
+
 def body_text(body: bytes, content_type: str) -> str:
     """A body decoded as its header says, or as UTF-8; what cannot be decoded is marked."""
     named = CHARSET.search(content_type)
@@ -70,8 +108,15 @@ def record(kind: str, source_id: str, uri: str, date: str, content_type: str, bl
 def derivatives(source_id: str, uri: str | None, date: str | None, message: bytes | None) -> list[tuple]:
     uri, date = uri or "", date or "1970-01-01T00:00:00Z"
     status, headers, body = split_http(message or b"")
+    named = lambda name: ",".join(v for k, v in headers if k.lower() == name).lower()
     content_type = next((v for k, v in headers if k.lower() == "content-type"), "")
-    text = body_text(body, content_type)
+    if "chunked" in named("transfer-encoding"):
+        body = joined_chunks(body)
+    page = body
+    for coding in named("content-encoding").split(","):
+        if coding.strip() in ("gzip", "x-gzip", "deflate"):
+            page = inflated(page)
+    text = body_text(page, content_type)
     title = TITLE.search(text)
     about = [
         ("source-status", status), *[(f"source-header-{k.lower()}", v) for k, v in headers],
@@ -91,7 +136,8 @@ def derive(responses: DataFrame) -> DataFrame:
     ``block_digest`` and ``record``, the bytes to append to a WARC file.
 
     Both records refer to the response and keep its address and date; the metadata record also
-    keeps its status, headers and payload digest. Null or empty messages give an empty text,
+    keeps its status, headers and payload digest (of the body with its chunks joined, still
+    compressed). Gzip and deflate bodies are read as far as they go. Null or empty messages give an empty text,
     rows without a record id are left out, and repeated rows give repeated records.
     """
     ship_by_value()

@@ -1,7 +1,9 @@
 """Tokens, languages, mixes and archive records: round trips and comparisons with the libraries."""
 
+import gzip
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -173,6 +175,35 @@ def test_warc_derivatives(spark):
     assert warc.derive(responses.limit(0)).count() == 0
 
 
+def test_warc_bodies_that_are_chunked_or_compressed(spark):
+    # Made-up responses.
+    page = ("<html><body><p>é " + "many words " * 20_000 + "</p></body></html>").encode()
+    packed, bare = gzip.compress(page), zlib.compressobj(wbits=-15)
+    chunked = b"".join(b"%x;a=b\r\n%s\r\n" % (len(packed[i : i + 100]), packed[i : i + 100]) for i in range(0, len(packed), 100))
+    gzipped, in_chunks = "Content-Encoding: gzip\r\n", "Transfer-Encoding: chunked\r\n"
+    bodies = {
+        "both": (gzipped + in_chunks, chunked + b"0\r\n\r\n"),
+        "two members": (gzipped, gzip.compress(page[:50]) + gzip.compress(page[50:])),
+        "zlib": ("Content-Encoding: deflate\r\n", zlib.compress(page)),
+        "bare deflate": ("Content-Encoding: deflate\r\n", bare.compress(page) + bare.flush()),
+        "decoded before": (gzipped + in_chunks, page),
+        "cut off": (gzipped + in_chunks, chunked[: len(chunked) // 2]),
+        "empty": (gzipped + in_chunks, b""),
+        "empty chunk": (gzipped + in_chunks, b"0\r\n\r\n"),
+        "one letter": (gzipped, b"x"),
+    }
+    rows = [(k, "u", "d", f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{head}\r\n".encode() + body) for k, (head, body) in bodies.items()]
+    records = warc.derive(spark.createDataFrame(rows, "record_id string, target_uri string, warc_date string, http binary")).collect()
+    texts = {r.source_id: r.record.partition(b"\r\n\r\n")[2][:-4].decode() for r in records if r.record_type == "conversion"}
+    whole = warc.page_text(page.decode())
+    for name in ("both", "two members", "zlib", "bare deflate", "decoded before"):
+        assert texts[name] == whole, name
+    assert whole.startswith(texts["cut off"].rstrip()) and len(texts["cut off"]) > 1000
+    assert (texts["empty"], texts["empty chunk"], texts["one letter"]) == ("", "", "x")
+    about = next(r.record.decode() for r in records if r.source_id == "both" and r.record_type == "metadata")
+    assert f"source-payload-digest: {warc.digest(packed)}" in about
+
+
 def test_new_words_encoded_together_equal_each_text_alone():
     import pyarrow as pa
     from tokenizers import Tokenizer
