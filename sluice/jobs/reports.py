@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from sluice.jobs.common import fresh_root, prepare, raw_feeds, run_time
 from sluice.plans import reports
 from sluice.plans.fill_cycles import fill_cycles, reconciled
+from sluice.plans.overlaps import DEPOSIT, overlapping_deposits
+from sluice.plans.partner_changes import partner_changes
 from sluice.plans.reporting import deposits
 from sluice.plans.staging import (
     parse_boxes,
@@ -265,3 +267,16 @@ def box_fill_cycles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{fresh_root(spark, 'box_fill_cycles')}/cycles"
     fill_cycles(polls).write.parquet(path)
     return reconciled(spark.read.parquet(path), _t(spark, tables_dir))
+
+
+def overlapping_deposits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deposits that can't all be true: two at one box at once, or one user at two boxes at once."""
+    path = f"{fresh_root(spark, 'overlapping_deposits')}/deposits"
+    _t(spark, tables_dir).select(*DEPOSIT).write.parquet(path)
+    return overlapping_deposits(spark.read.parquet(path))
+
+
+def partner_change_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partner field that changed between snapshots, with its old and new value."""
+    prepare(spark)
+    return partner_changes(read_raw(spark, tables_dir, "partners"))
