@@ -60,3 +60,19 @@ def test_source_mix(spark, folder):
     assert sum(size for size, _ in targets) == sum(sizes.values())
     assert sum(target for _, target in targets) == pytest.approx(1.5 * sum(sizes.values()))
     assert all(target <= 2 * size + 1e-6 for size, target in targets)
+
+
+def test_document_fingerprints(spark, folder):
+    found = {r.doc_id: r for r in queries.document_fingerprints(spark, folder).collect()}
+    ids = sorted(texts_by_id(), reverse=True)
+    prints = {}
+    for doc_id, following in zip(ids, ids[1:] + ids[:1]):
+        text, other, row = texts_by_id()[doc_id], texts_by_id()[following], found[doc_id]
+        half = len(text) // 2
+        edited = text[: len(text) - half] + other[:half]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest()), doc_id
+        assert 0 <= row.near_edited <= 1 and 0 <= row.near_next <= 1
+        assert prints.setdefault(text, row.fingerprint) == row.fingerprint
+        assert prints.setdefault(edited, row.edited_fingerprint) == row.edited_fingerprint
+        if text == other and text.strip():
+            assert row.near_next == 1
