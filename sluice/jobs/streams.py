@@ -14,7 +14,7 @@ from sluice.jobs.common import fresh_root, prepare
 from sluice.plans import specs
 from sluice.plans.reporting import ENRICHED_COLUMNS
 from sluice.plans.staging import TRANSACTION_COLUMNS, stage_boxes
-from sluice.sources.tables import FEED_TABLES, read_raw
+from sluice.sources.tables import FEED_TABLES, read_raw, table_pattern
 from sluice.streaming import daily, landing, latest
 from sluice.streaming.refresh import read_refreshed, refresh_batch, status_history_batch
 from sluice.streaming.sources import raw_stream
@@ -22,7 +22,7 @@ from sluice.streaming.tables import read_current, read_version
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    return raw_stream(spark, tables_dir, f"{FEED_TABLES[feed]}.parquet")
+    return raw_stream(spark, table_pattern(tables_dir, FEED_TABLES[feed]))
 
 
 def _run(query) -> None:
@@ -114,6 +114,6 @@ def stream_transaction_landing_job(spark: SparkSession, tables_dir: str) -> Data
     """Records of paged transaction responses, landed in request order while responses stream in."""
     prepare(spark)
     root = fresh_root(spark, "stream_transaction_landing")
-    responses = landing.page_stream(spark, tables_dir, "api_pages.parquet")
+    responses = landing.page_stream(spark, table_pattern(tables_dir, "api_pages"))
     _run(latest.start(responses, f"{root}/checkpoint", landing.land_in_order(spark, root), output_mode="append"))
     return landing.landed_records(spark, root)

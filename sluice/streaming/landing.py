@@ -22,14 +22,12 @@ WAITING = "page_id bigint, fetch_id bigint, page bigint, body string, fetched_at
 LANDED = "page_id bigint, position bigint, payload string, ingested_at timestamp"
 
 
-def page_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Saved responses landing as Parquet files under ``folder``."""
+def page_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Saved responses landing as Parquet files under ``path``, a folder or a pattern."""
     reader = spark.readStream.schema(PAGES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def good_pages(responses: DataFrame, page_size: int) -> DataFrame:

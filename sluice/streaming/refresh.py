@@ -33,6 +33,7 @@ from sluice.plans.staging import (
     parse_users,
     stage_boxes,
 )
+from sluice.sources.tables import RAW_SCHEMA
 from sluice.streaming.tables import read_current, read_current_groups, read_version, write_changes, write_version
 
 
@@ -139,16 +140,16 @@ def refresh_batch(spark: SparkSession, root: str):
 
 
 def read_refreshed(spark: SparkSession, root: str) -> dict:
-    """The staged tables and the reporting table a refresh stream has built so far."""
-    out = {}
-    t = spark.read.parquet(f"{root}/transactions")
-    out["stage_transactions"] = read_current(spark, f"{root}/transactions", ["ta_id"], t.drop("batch_id").schema).select(*TRANSACTION_COLUMNS)
-    u = spark.read.parquet(f"{root}/users")
-    out["stage_users"] = read_current(spark, f"{root}/users", ["ta_id"], u.drop("batch_id").schema).select(*specs.USER_COLUMNS)
-    out["stage_boxes"] = read_version(spark, f"{root}/boxes").select(*specs.BOX_COLUMNS)
-    out["stage_partners"] = read_version(spark, f"{root}/partners").select(*[f.column for f in specs.PARTNER_FIELDS])
-    g = spark.read.parquet(f"{root}/reporting")
-    out["enriched_transactions"] = read_current_groups(
-        spark, f"{root}/reporting", ["ta_id"], g.drop("batch_id").schema
-    ).select(*ENRICHED_COLUMNS)
-    return out
+    """The staged tables and the reporting table a refresh stream has built so far; a feed of
+    which nothing has arrived gives a table without rows."""
+    nothing = spark.createDataFrame([], RAW_SCHEMA)
+    t, u, b, p = (parse(nothing) for parse in (parse_transactions, parse_users, parse_boxes, parse_partners))
+    reporting = enriched_transactions(t, u, b, p).schema
+    boxes, partners = read_version(spark, f"{root}/boxes"), read_version(spark, f"{root}/partners")
+    return {
+        "stage_transactions": read_current(spark, f"{root}/transactions", ["ta_id"], t.schema).select(*TRANSACTION_COLUMNS),
+        "stage_users": read_current(spark, f"{root}/users", ["ta_id"], u.drop("user_pos").schema).select(*specs.USER_COLUMNS),
+        "stage_boxes": (b if boxes is None else boxes).select(*specs.BOX_COLUMNS),
+        "stage_partners": (p if partners is None else partners).select(*[f.column for f in specs.PARTNER_FIELDS]),
+        "enriched_transactions": read_current_groups(spark, f"{root}/reporting", ["ta_id"], reporting).select(*ENRICHED_COLUMNS),
+    }

@@ -15,8 +15,9 @@ from sluice.plans import reports, specs
 from sluice.plans.history import box_status_history
 from sluice.plans.reporting import ENRICHED_COLUMNS, deposits, enriched_transactions
 from sluice.plans.staging import TRANSACTION_COLUMNS, stage_boxes, stage_partners, stage_transactions, stage_users
+from sluice.jobs import streams
 from sluice.session import configure
-from sluice.sources.tables import read_raw
+from sluice.sources.tables import RAW_SCHEMA, read_raw, table_path
 from sluice.streaming import daily, latest
 from sluice.streaming.refresh import read_refreshed, refresh_batch, status_history_batch
 from sluice.streaming.sources import raw_stream
@@ -217,3 +218,31 @@ def test_live_report_streams_equal_batch(spark, small_dir, odd_dir, scratch):
                 groups[(r["box_id"], r["updatedat"])].append(r)
         assert alerts.count() == len(groups)
         assert sorted(r["polls"] for r in alerts.collect()) == sorted(len(v) for v in groups.values())
+
+
+@pytest.mark.parametrize("as_folders", [True, False])
+def test_stream_jobs_read_tables_stored_as_files_or_folders(spark, small_dir, scratch, as_folders):
+    configure(spark)
+    tables = small_dir
+    if as_folders:
+        tables = f"{scratch}/tables"
+        for name in ("raw_api", "raw_api_box", "raw_api_vp"):
+            spark.read.parquet(table_path(small_dir, name)).repartition(2).write.parquet(table_path(tables, name))
+    t, boxes = stage_transactions(read_raw(spark, small_dir, "transactions")), stage_boxes(read_raw(spark, small_dir, "boxes"))
+    u, p = stage_users(read_raw(spark, small_dir, "transactions")), stage_partners(read_raw(spark, small_dir, "partners"))
+    got = streams.stream_refresh_job(spark, tables)
+    assert diff(rows_of(got), rows_of(enriched_transactions(t, u, boxes, p).select(*ENRICHED_COLUMNS))) == ([], [])
+
+
+def test_stream_jobs_give_empty_tables_for_feeds_without_rows(spark, small_dir, scratch):
+    configure(spark)
+    for name in ("raw_api", "raw_api_box", "raw_api_vp"):
+        rows = spark.createDataFrame([], RAW_SCHEMA)
+        rows.write.parquet(table_path(f"{scratch}/none", name))
+        if name == "raw_api":
+            rows = spark.read.parquet(table_path(small_dir, name))
+        rows.write.parquet(table_path(f"{scratch}/some", name))
+    refreshed = streams.stream_refresh_job(spark, f"{scratch}/none")
+    assert refreshed.columns == ENRICHED_COLUMNS and refreshed.count() == 0
+    staged = stage_transactions(read_raw(spark, small_dir, "transactions"))
+    assert streams.stream_refresh_job(spark, f"{scratch}/some").count() == staged.count()
