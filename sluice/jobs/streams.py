@@ -16,9 +16,9 @@ from sluice.plans.reporting import ENRICHED_COLUMNS
 from sluice.plans.staging import TRANSACTION_COLUMNS, stage_boxes
 from sluice.sources.tables import FEED_TABLES, read_raw, table_pattern
 from sluice.streaming import daily, landing, latest
-from sluice.streaming.refresh import read_refreshed, refresh_batch, status_history_batch
+from sluice.streaming.refresh import read_refreshed, read_status_history, refresh_batch, status_history_batch
 from sluice.streaming.sources import raw_stream
-from sluice.streaming.tables import read_current, read_version
+from sluice.streaming.tables import read_current
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -95,7 +95,7 @@ def stream_status_history_job(spark: SparkSession, tables_dir: str) -> DataFrame
     root = fresh_root(spark, "stream_status_history")
     polls = _feed_stream(spark, tables_dir, "boxes")
     _run(latest.start(polls, f"{root}/checkpoint", status_history_batch(spark, root), output_mode="append"))
-    return read_version(spark, f"{root}/box_status_history")
+    return read_status_history(spark, root)
 
 
 def stream_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.dedup import latest_by, newest_first
+from sluice.operators.history import history_schema
 from sluice.operators.merge import upsert
 from sluice.plans import specs
 from sluice.plans.history import box_status_history
@@ -63,6 +64,14 @@ def status_history_batch(spark: SparkSession, root: str):
     return on_batch
 
 
+def read_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history a fast lane stream has built so far; without rows when no poll has arrived."""
+    history = read_version(spark, f"{root}/box_status_history")
+    if history is None:
+        history = spark.createDataFrame([], history_schema(stage_boxes(spark.createDataFrame([], RAW_SCHEMA))))
+    return history
+
+
 def _latest_rows(prior: DataFrame | None, rows: DataFrame, key: str, order) -> DataFrame:
     both = rows if prior is None else prior.unionByName(rows)
     return latest_by(both, key, order)

@@ -232,6 +232,8 @@ def test_stream_jobs_read_tables_stored_as_files_or_folders(spark, small_dir, sc
     u, p = stage_users(read_raw(spark, small_dir, "transactions")), stage_partners(read_raw(spark, small_dir, "partners"))
     got = streams.stream_refresh_job(spark, tables)
     assert diff(rows_of(got), rows_of(enriched_transactions(t, u, boxes, p).select(*ENRICHED_COLUMNS))) == ([], [])
+    history = streams.stream_status_history_job(spark, tables)
+    assert diff(rows_of(history, specs.BOX_COLUMNS), rows_of(boxes, specs.BOX_COLUMNS)) == ([], [])
 
 
 def test_stream_jobs_give_empty_tables_for_feeds_without_rows(spark, small_dir, scratch):
@@ -242,6 +244,7 @@ def test_stream_jobs_give_empty_tables_for_feeds_without_rows(spark, small_dir,
         if name == "raw_api":
             rows = spark.read.parquet(table_path(small_dir, name))
         rows.write.parquet(table_path(f"{scratch}/some", name))
+    assert streams.stream_status_history_job(spark, f"{scratch}/none").count() == 0
     refreshed = streams.stream_refresh_job(spark, f"{scratch}/none")
     assert refreshed.columns == ENRICHED_COLUMNS and refreshed.count() == 0
     staged = stage_transactions(read_raw(spark, small_dir, "transactions"))
